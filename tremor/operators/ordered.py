@@ -168,3 +168,55 @@ def nth_smallest(
     return inside.where(
         (F.col("__upto") - F.col("__m") < F.col("__r")) & (F.col("__r") <= F.col("__upto"))
     ).select(*keys, F.col(value).alias(name))
+
+
+def gap_sessions(
+    df: DataFrame,
+    key: str | Sequence[str],
+    t: str,
+    gap: int,
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Split each key's rows, ordered by the integral column ``t``, wherever ``t`` jumps by more than ``gap``.
+
+    Returns one row per session: key, session_no (from 0 in time order),
+    start and end (first and last ``t``) and n rows. Rows with equal ``t``
+    collapse to one (t, multiplicity) row first; the rest is computed per
+    (key, ``t`` bucket), with the last time of the previous bucket and the
+    number of sessions started before each bucket carried in from a small
+    per-bucket table.
+    """
+    keys = _keys(key)
+    dist = df.groupBy(*keys, t).agg(F.count(F.lit(1)).alias("__c")).withColumn(_B, bucket_of(t, width))
+    w = Window.partitionBy(*keys, _B).orderBy(t)
+    within = dist.withColumn("__prev", F.lag(t).over(w)).withColumn(
+        "__brk", F.col(t) - F.col("__prev") > gap
+    )
+    per_bucket = within.groupBy(*keys, _B).agg(
+        F.min(t).alias("__bmin"),
+        F.max(t).alias("__bmax"),
+        F.count(F.when(F.col("__brk"), 1)).alias("__inner"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(_B)
+    first_start = F.lag("__bmax").over(wb).isNull() | (F.col("__bmin") - F.lag("__bmax").over(wb) > gap)
+    buckets = per_bucket.withColumn("__first", first_start).withColumn(
+        "__starts", F.col("__inner") + F.when(F.col("__first"), 1).otherwise(0)
+    )
+    buckets = buckets.withColumn(
+        "__soff",
+        F.coalesce(F.sum("__starts").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    flagged = within.join(buckets.select(*keys, _B, "__first", "__soff"), [*keys, _B]).withColumn(
+        "__start", F.when(F.col("__prev").isNull(), F.col("__first")).otherwise(F.col("__brk")).cast("int")
+    )
+    numbered = flagged.withColumn(
+        "session_no",
+        (
+            F.col("__soff")
+            + F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            - 1
+        ).cast("bigint"),
+    )
+    return numbered.groupBy(*keys, "session_no").agg(
+        F.min(t).alias("start"), F.max(t).alias("end"), F.sum("__c").alias("n")
+    )

@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.readings import magnitude, time_ms
+from tremor.functions.readings import is_finite, magnitude, time_ms
 from tremor.operators.ordered import gap_sessions, with_prior_max
 from tremor.plans.magnitude import MAG_SQL, TIME_MS_SQL
+from tremor.sources.csv import EXPORT_SCHEMA, read_csv
 from tremor.sources.tables import readings
 
 COPY_KEY = ("time", "pid", "x", "y", "z")
@@ -109,3 +110,45 @@ n AS (SELECT pid, time_ms, sum(st) OVER (PARTITION BY pid ORDER BY time_ms, seq
 SELECT pid, session_no, min(time_ms) AS start_ms, max(time_ms) AS end_ms, count(*) AS n
 FROM n GROUP BY pid, session_no
 """
+
+
+# An id as registered: two ASCII capital letters, then four ASCII digits.
+PID_FORM = r"^[A-Z]{2}[0-9]{4}\z"
+
+
+def with_validation(df: DataFrame) -> DataFrame:
+    """Add ``reason``, the first check a reading fails, and ``valid`` (no check failed).
+
+    Checks in order: 'pid' (the registered id form, no trimming or case
+    folding), 'time' (1 to 15 ASCII digits), 'axis' (x, y and z finite).
+    """
+    pid_ok = F.coalesce(F.col("pid").rlike(PID_FORM), F.lit(False))
+    axes_ok = is_finite("x") & is_finite("y") & is_finite("z")
+    reason = (
+        F.when(~pid_ok, "pid").when(time_ms("time").isNull(), "time").when(~axes_ok, "axis")
+    )
+    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+
+
+def load_validated(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+    """Load a readings CSV export with its declared schema and split it in one pass.
+
+    Valid rows go to ``<out>/status=valid``, the others with their reason to
+    ``<out>/status=quarantine``. Returns seq, valid and reason of every row,
+    read back from the two tables.
+    """
+    flagged = with_validation(read_csv(spark, csv_path, EXPORT_SCHEMA))
+    status = F.when(F.col("valid"), "valid").otherwise("quarantine")
+    flagged.withColumn("status", status).write.partitionBy("status").mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("seq", "valid", "reason")
+
+
+VALIDATION_SQL = f"""
+SELECT seq, reason IS NULL AS valid, reason FROM (
+  SELECT seq, CASE
+    WHEN pid IS NULL OR NOT regexp_full_match(pid, '[A-Z]{{2}}[0-9]{{4}}') THEN 'pid'
+    WHEN {TIME_MS_SQL} IS NULL THEN 'time'
+    WHEN NOT (coalesce(isfinite(x), false) AND coalesce(isfinite(y), false) AND coalesce(isfinite(z), false))
+      THEN 'axis'
+  END AS reason FROM accel_readings)
+"""

@@ -62,10 +62,10 @@ def stream_files_as_lines(
     strains one task.
     """
     _require(spark, path)
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         relative_name(F.col("_metadata.file_path"), fs.uri_path(spark, path)).alias("file_name"),
         "value",
     )
@@ -84,9 +84,8 @@ def read_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
     """Batch form of ``stream_files_as_lines``."""
     _require(spark, path)
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(path)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path, wholetext=True)
         .select(relative_name(F.col("_metadata.file_path"), fs.uri_path(spark, path)).alias("file_name"), "value")
     )
     return split_lines(files)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same
 from tremor.operators.chunks import with_chunks
-from tremor.operators.ordered import nth_smallest, with_position, with_prior_max
+from tremor.operators.ordered import nth_smallest, value_histogram, with_position, with_prior_max
 from tremor.plans import series
 
 CASES = [
@@ -64,7 +64,8 @@ def test_prior_max_matches_plain_window(skewed, width):
 def test_nth_smallest_matches_sort(spark, skewed):
     vals = skewed.select("pid", F.abs("v").alias("v"))
     targets = vals.groupBy("pid").agg(F.ceil(F.count("v") / 2).alias("rank"))
-    got = {r.pid: r.value for r in nth_smallest(vals, "pid", "v", targets).collect()}
+    hist = value_histogram(vals, "pid", "v")
+    got = {r.pid: r.value for r in nth_smallest(hist, "pid", "v", targets).collect()}
     for r in targets.collect():
         ordered = sorted(x.v for x in vals.where(F.col("pid") == r.pid).collect())
         assert got[r.pid] == ordered[r.rank - 1]
@@ -75,7 +76,8 @@ def test_value_bucket_handles_zero_and_powers_of_two(spark):
     df = spark.createDataFrame([("k", v) for v in vals], "pid string, v double")
     for r in range(1, len(vals) + 1):
         t = spark.createDataFrame([("k", r)], "pid string, rank long")
-        assert nth_smallest(df, "pid", "v", t).collect()[0].value == sorted(vals)[r - 1]
+        hist = value_histogram(df, "pid", "v")
+        assert nth_smallest(hist, "pid", "v", t).collect()[0].value == sorted(vals)[r - 1]
 
 
 CHUNK_TABLE = [

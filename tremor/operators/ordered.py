@@ -27,10 +27,9 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def bucket_of(order: str | Column, width: int) -> Column:
-    """Monotone bucket number of an integral order column."""
-    c = F.col(order) if isinstance(order, str) else order
-    return F.floor(c / F.lit(width)).cast("bigint")
+def bucket_of(order: str, width: int) -> Column:
+    """Monotone bucket number of an integral order column: ``order div width`` in integer arithmetic."""
+    return F.expr(f"CAST(`{order}` AS BIGINT) div {int(width)}")
 
 
 def with_position(
@@ -123,8 +122,13 @@ def value_bucket(v: str | Column, bits: int = 20) -> Column:
     return F.when(c == 0, F.lit(-(1 << 62))).otherwise(bucket)
 
 
+def value_histogram(df: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
+    """(key, value, multiplicity): equal values collapse map-side, before the shuffle."""
+    return df.groupBy(*_keys(key), value).agg(F.count(F.lit(1)).alias("__m"))
+
+
 def nth_smallest(
-    df: DataFrame,
+    hist: DataFrame,
     key: str | Sequence[str],
     value: str,
     targets: DataFrame,
@@ -133,16 +137,15 @@ def nth_smallest(
 ) -> DataFrame:
     """For each key in ``targets``, the ``value`` at 1-based ascending rank ``rank``.
 
-    ``df`` holds (key, value) rows with finite, non-negative values; equal
+    ``hist`` is a ``value_histogram`` of finite, non-negative values; equal
     values take consecutive ranks. ``targets`` holds (key, rank). Keys whose
-    rank is null or outside 1..n give no row. Values are first collapsed
-    to (key, value, multiplicity), then counted per value bucket, so only
-    the one bucket holding the wanted rank is ever sorted.
+    rank is null or outside 1..n give no row. Multiplicities are summed per
+    value bucket and accumulated in bucket order (a table of at most one row
+    per key and bucket), so only the one bucket holding the wanted rank is
+    ever sorted, never a whole key.
     """
     keys = _keys(key)
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__m")).withColumn(
-        _B, value_bucket(value)
-    )
+    hist = hist.withColumn(_B, value_bucket(value))
     per_bucket = hist.groupBy(*keys, _B).agg(F.sum("__m").alias("__bm"))
     cum = per_bucket.withColumn(
         "__before",

@@ -24,7 +24,7 @@ from tremor.functions.readings import (
     sum_of_squares,
     time_ms,
 )
-from tremor.operators.ordered import nth_smallest
+from tremor.operators.ordered import nth_smallest, value_histogram
 from tremor.sources.tables import readings
 
 DEFAULT_KEY = "AK4729"
@@ -140,9 +140,12 @@ def magnitude_median_per_key(spark: SparkSession, folder: str) -> DataFrame:
     bucket that holds the median, never a whole participant.
     """
     mags = _keyed_mags(spark, folder).select("pid", finite_or_null("mag").alias("mag"))
-    counts = mags.groupBy("pid").agg(F.count("mag").alias("n_mag"))
+    hist = value_histogram(mags, "pid", "mag")
+    counts = hist.groupBy("pid").agg(
+        F.coalesce(F.sum(F.when(F.col("mag").isNotNull(), F.col("__m"))), F.lit(0)).alias("n_mag")
+    )
     targets = counts.select("pid", F.ceil(F.col("n_mag") / 2).alias("rank"))
-    medians = nth_smallest(mags.where(F.col("mag").isNotNull()), "pid", "mag", targets, name="median_mag")
+    medians = nth_smallest(hist.where(F.col("mag").isNotNull()), "pid", "mag", targets, name="median_mag")
     return counts.join(medians, "pid", "left").select("pid", "n_mag", "median_mag")
 
 

@@ -42,8 +42,13 @@ def is_data(line: str | Column) -> Column:
 
 
 def raw_fields(line: str | Column) -> Column:
-    """The line's fields as written, quotes included, split at commas outside quotes."""
-    return F.split(_col(line), FIELD_SEPARATOR, -1)
+    """The line's fields as written, quotes included, split at commas outside quotes.
+
+    The quote-aware pattern looks ahead to the end of the line at every
+    comma, so it is used only for the (rare) lines that hold a quote.
+    """
+    c = _col(line)
+    return F.when(c.contains('"'), F.split(c, FIELD_SEPARATOR, -1)).otherwise(F.split(c, ",", -1))
 
 
 def unquoted(field: Column) -> Column:
@@ -68,9 +73,9 @@ def bad_axis(text: Column) -> Column:
     return F.coalesce((text != F.lit("")) & ~text.rlike(NUMBER), F.lit(False))
 
 
-def parsed_columns(line: str | Column) -> dict[str, Column]:
-    """time, pid, x, y, z and the corrupt flag of a data line."""
-    fs = raw_fields(line)
+def parsed_columns(fields: str | Column) -> dict[str, Column]:
+    """time, pid, x, y, z and the corrupt flag of a data line, from its ``raw_fields``."""
+    fs = _col(fields)
     texts = [field(fs, i) for i in range(5)]
     corrupt = (F.size(fs) != 5) | bad_axis(texts[2]) | bad_axis(texts[3]) | bad_axis(texts[4])
     return {

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremor.sources.workspace import materialize
+
 # Width of an order-column bucket. The order column is unique within a
 # key, so no (key, bucket) group holds more rows than this.
 DEFAULT_WIDTH = 1 << 20
@@ -192,8 +194,10 @@ def gap_sessions(
     keys = _keys(key)
     dist = df.groupBy(*keys, t).agg(F.count(F.lit(1)).alias("__c")).withColumn(_B, bucket_of(t, width))
     w = Window.partitionBy(*keys, _B).orderBy(t)
-    within = dist.withColumn("__prev", F.lag(t).over(w)).withColumn(
-        "__brk", F.col(t) - F.col("__prev") > gap
+    # Read by two branches (the per-bucket table and the final numbering), so
+    # computed once; the checkpoint keeps its (key, bucket) partitioning.
+    within = materialize(
+        dist.withColumn("__prev", F.lag(t).over(w)).withColumn("__brk", F.col(t) - F.col("__prev") > gap)
     )
     per_bucket = within.groupBy(*keys, _B).agg(
         F.min(t).alias("__bmin"),

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.operators.chunks import DEFAULT_SIZE, with_chunks
+from tremor.operators.chunks import DEFAULT_SIZE, chunk_counts, with_chunks
 from tremor.operators.files import compact, write_chunks, write_header_only_chunks
 from tremor.plans.streams import CHUNK_COLUMNS, MAG_SCHEMA, magnitude_rows, route_path
 from tremor.sources import fs
@@ -90,7 +90,7 @@ def export_magnitudes(
     )
     keys = list(dict.fromkeys(keys))
     chunked = with_chunks(df, "pid", "seq", size, keys=keys, **POLICIES[policy])
-    counts = {r.pid: r.n for r in chunked.groupBy("pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = kept_counts(df, keys, size, policy)
     present = [k for k in keys if counts.get(k)]
     if not present:
         return spark.createDataFrame([], MAG_SCHEMA)
@@ -115,6 +115,18 @@ def export_magnitudes(
     return out
 
 
+def kept_counts(df: DataFrame, keys: Sequence[str], size: int, policy: str) -> dict[str, int]:
+    """Rows each requested key keeps under ``policy``, from per-key counts alone (one row per key)."""
+    per_key = chunk_counts(df.where(F.col("pid").isin(list(keys))), "pid", size).collect()
+    n = {r.pid: r.n for r in per_key}
+    if policy == "all":
+        return n
+    if policy == "full":
+        return {k: (v // size) * size for k, v in n.items()}
+    m = min((n.get(k, 0) // size for k in keys), default=0)
+    return {k: m * size for k in n}
+
+
 def _job(spark, folder, label, **kw):
     return export_magnitudes(readings(spark, folder), ExportFolders.under(fresh_dir(spark, label)), **kw)
 

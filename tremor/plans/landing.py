@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.lines import is_blank, is_data, is_header, parsed_columns
+from tremor.functions.lines import is_blank, is_data, is_header, parsed_columns, raw_fields
 from tremor.sources.tables import lines
 
 
@@ -24,9 +24,11 @@ def first_landings(df: DataFrame) -> DataFrame:
 
 def parsed_lines(df: DataFrame) -> DataFrame:
     """Data lines bound to time, pid, x, y, z with their corrupt flag; header and blank lines skipped."""
-    cols = parsed_columns("line")
-    return df.where(is_data("line")).select(
-        "file_name", "line_no", "line", *[c.alias(n) for n, c in cols.items()]
+    cols = parsed_columns("__fields")
+    return (
+        df.where(is_data("line"))
+        .withColumn("__fields", raw_fields("line"))
+        .select("file_name", "line_no", "line", *[c.alias(n) for n, c in cols.items()])
     )
 
 
@@ -44,9 +46,10 @@ def landed_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    corrupt = parsed_columns("line")["corrupt"]
+    corrupt = F.col("__corrupt")
     counts = (
         first_landings(all_lines)
+        .withColumn("__corrupt", parsed_columns(raw_fields("line"))["corrupt"])
         .groupBy("file_name")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

@@ -26,6 +26,7 @@ from tremor.functions.readings import (
 )
 from tremor.operators.ordered import nth_smallest, value_histogram
 from tremor.sources.tables import readings
+from tremor.sources.workspace import materialize
 
 DEFAULT_KEY = "AK4729"
 
@@ -137,10 +138,12 @@ def magnitude_median_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median finite magnitude per pid: the value at ascending rank ceil(n_mag / 2).
 
     Computed by counting magnitudes per value bucket and sorting only the
-    bucket that holds the median, never a whole participant.
+    bucket that holds the median, never a whole participant. The value
+    histogram is read by three branches, so it is computed once and
+    checkpointed.
     """
     mags = _keyed_mags(spark, folder).select("pid", finite_or_null("mag").alias("mag"))
-    hist = value_histogram(mags, "pid", "mag")
+    hist = materialize(value_histogram(mags, "pid", "mag"))
     counts = hist.groupBy("pid").agg(
         F.coalesce(F.sum(F.when(F.col("mag").isNotNull(), F.col("__m"))), F.lit(0)).alias("n_mag")
     )

@@ -148,40 +148,46 @@ def stream_bounded_run(
     return report
 
 
-def _batch_reporter(path: str):
-    def report(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.agg(
-            F.count_distinct("__file").alias("n_files"), F.count(F.lit(1)).alias("n_rows")
-        ).where(F.col("n_rows") > 0)
-        summary.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n_files", "n_rows").write.mode(
-            "overwrite"
-        ).parquet(f"{path}/batch={batch_id}")
+def _batch_reporter(report: dict):
+    def record(batch: DataFrame, batch_id: int) -> None:
+        # One small aggregate per micro-batch: its file and row counts.
+        stats = batch.agg(F.count_distinct("__file").alias("files"), F.count(F.lit(1)).alias("rows")).first()
+        if stats.rows:
+            report[batch_id] = (stats.files, stats.rows)
 
-    return report
+    return record
 
 
 def stream_rate_limited(
     spark: SparkSession, folder: str, files_per_batch: int = 8, pause: str | None = None
 ) -> DataFrame:
     """A backlog of chunk files ingested at most ``files_per_batch`` files per micro-batch,
-    optionally pausing between triggers; one report row per non-empty batch."""
+    optionally pausing between triggers; one report row per non-empty batch.
+
+    Each batch reports the distinct files and the rows it took; a batch
+    that is run again after a failure replaces its earlier report.
+    """
     work = fresh_dir(spark, "stream-rate")
     write_chunk_files(readings(spark, folder), f"{work}/chunks")
     rows = stream_csv(spark, f"{work}/chunks", max_files=files_per_batch).select(
         "pid", F.col("_metadata.file_path").alias("__file")
     )
+    report: dict[int, tuple[int, int]] = {}
     w = rows.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(
-        _batch_reporter(f"{work}/report")
+        _batch_reporter(report)
     )
     if pause:
         q = w.trigger(processingTime=pause).start()
-        q.processAllAvailable()
-        q.stop()
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
     else:
         drain([w.trigger(availableNow=True).start()])
-    if not fs.exists(spark, f"{work}/report"):
-        return spark.createDataFrame([], "batch_id BIGINT, n_files BIGINT, n_rows BIGINT")
-    return spark.read.parquet(f"{work}/report").select("batch_id", "n_files", "n_rows")
+    return spark.createDataFrame(
+        [(b, f, r) for b, (f, r) in sorted(report.items())],
+        "batch_id BIGINT, n_files BIGINT, n_rows BIGINT",
+    )
 
 
 def _timed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +223,7 @@ def stream_minute_magnitude(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_minute_magnitude_watermarked(
-    spark: SparkSession, folder: str, watermark: str = "10 minutes", files_per_batch: int = 8
+    spark: SparkSession, folder: str, watermark: str = "10 minutes", files_per_batch: int = 64
 ) -> DataFrame:
     """Per pid and minute, counts and mean magnitude emitted once final: the chunk files arrive a
     few per micro-batch, and rows older than the watermark behind the latest time are dropped."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For an intermediate result that several branches of a plan read: each
+    branch then scans the checkpointed files instead of recomputing the
+    shuffle that produced them, and a lost executor costs a re-read, not a
+    recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -35,15 +35,27 @@ def sf_dir():
     return SF
 
 
-@pytest.fixture(scope="session")
-def duck():
+ODD = os.path.join(DATA_ROOT, "odd")
+
+
+def duck_for(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{SF}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_for(SF)
+
+
+@pytest.fixture(scope="session", params=[SF, ODD], ids=["sf0.01", "odd"])
+def any_dir(request):
+    return request.param
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -26,6 +26,7 @@ CASES = [
     ("unregistered_readings", registry.unregistered_readings, registry.UNREGISTERED_READINGS_SQL),
     ("silent_participants", registry.silent_participants, registry.SILENT_PARTICIPANTS_SQL),
     ("readings_per_phone_os", registry.readings_per_phone_os, registry.READINGS_PER_PHONE_OS_SQL),
+    ("sampling_rate_per_key", registry.sampling_rate_per_key, registry.SAMPLING_RATE_PER_KEY_SQL),
     ("duplicate_readings", quality.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
     ("dedup_readings", quality.dedup_readings, quality.DEDUP_READINGS_SQL),
     ("late_readings", quality.late_readings, quality.LATE_READINGS_SQL),

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tremor.functions.readings import finite_or_null, magnitude
-from tremor.plans.magnitude import FMAG_SQL
+from tremor.functions.readings import finite_or_null, magnitude, time_ms
+from tremor.plans.magnitude import FMAG_SQL, TIME_MS_SQL
 from tremor.sources.tables import participants, readings
 
 
@@ -107,3 +107,46 @@ SELECT lower(regexp_replace(p.phone_os, '^\\s+|\\s+$', '', 'g')) AS os,
        count(DISTINCT r.pid) AS n_participants, count(*) AS n_rows, avg({FMAG_SQL}) AS mean_mag
 FROM accel_readings r JOIN participants p ON r.pid = p.pid GROUP BY 1
 """
+
+
+def sampling_rate_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed sampling rate of each pid against the rate its registry entry states.
+
+    Per non-null pid: readings with a usable device time, the span from the
+    first to the last of them, the observed rate (readings after the first
+    per second of span, null for a zero span), the registered sample_hz
+    (null for an unregistered pid) and their ratio. Readings are reduced
+    per pid before the join, so only one row per pid meets the registry.
+    """
+    t = time_ms("time")
+    per_pid = (
+        readings(spark, folder)
+        .where(F.col("pid").isNotNull())
+        .groupBy("pid")
+        .agg(F.count(t).alias("n_timed"), (F.max(t) - F.min(t)).alias("span_ms"))
+    )
+    observed = (F.col("n_timed") - 1) * F.lit(1000.0) / F.when(F.col("span_ms") > 0, F.col("span_ms"))
+    reg = participants(spark, folder).select("pid", "sample_hz")
+    return (
+        per_pid.join(reg, "pid", "left")
+        .withColumn("observed_hz", observed)
+        .select(
+            "pid",
+            "n_timed",
+            "span_ms",
+            "observed_hz",
+            "sample_hz",
+            (F.col("observed_hz") / F.col("sample_hz")).alias("rate_ratio"),
+        )
+    )
+
+
+SAMPLING_RATE_PER_KEY_SQL = f"""
+WITH r AS (SELECT pid, count({TIME_MS_SQL}) AS n_timed, max({TIME_MS_SQL}) - min({TIME_MS_SQL}) AS span_ms
+           FROM accel_readings WHERE pid IS NOT NULL GROUP BY pid)
+SELECT r.pid, n_timed, span_ms,
+       CASE WHEN span_ms > 0 THEN (n_timed - 1) * 1000.0 / span_ms END AS observed_hz,
+       p.sample_hz,
+       CASE WHEN span_ms > 0 THEN (n_timed - 1) * 1000.0 / span_ms END / p.sample_hz AS rate_ratio
+FROM r LEFT JOIN participants p ON r.pid = p.pid
+"""

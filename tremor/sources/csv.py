@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremor.functions.readings import READING_SCHEMA
@@ -101,3 +102,33 @@ def read_csv_inferred(
     """Read a CSV export with header names and inferred types (see ``infer_csv_schema``)."""
     schema = infer_csv_schema(spark, path, text_columns, sampling_ratio)
     return read_csv(spark, path, schema, header=True)
+
+
+def with_file_order(df: DataFrame, name: str = "seq") -> DataFrame:
+    """Add ``name``, a BIGINT that numbers rows from 0 in the order of the files' lines.
+
+    For files read without a position column. Rows are ordered by file path,
+    then by the start of the split that read them, then by their read order
+    within the split; Spark does not promise to list splits in that order, so
+    each split's first number comes from a small per-split table (one row per
+    split) of cumulative row counts. ``df`` must come straight from a file
+    scan, so that every evaluation reads the same splits.
+    """
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__id"),
+    )
+    splits = tagged.groupBy("__file", "__start").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first")
+    )
+    # One row per split: ranking the whole table in one partition is cheap.
+    w = Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "__file", "__start", "__first", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off")
+    )
+    numbered = tagged.join(offsets, ["__file", "__start"]).withColumn(
+        name, F.col("__off") + F.col("__id") - F.col("__first")
+    )
+    return numbered.select(*df.columns, name)

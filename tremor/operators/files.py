@@ -41,15 +41,23 @@ def write_routed(
     fmt: str = "csv",
     header: bool = True,
     replace: bool = False,
+    files_per_route: int | None = None,
 ) -> None:
     """Write each key's rows to its own ``route=<key>`` folder in one pass.
 
-    No shuffle: every input task writes the routes it holds, so a key with
-    a third of all rows is still written by many tasks. With
-    ``replace=True`` the write overwrites only the routes present in
-    ``df`` and leaves every other route's files untouched.
+    By default there is no shuffle: every input task writes the routes it
+    holds, so a key with a third of all rows is still written by many
+    tasks. With many keys and many input tasks that makes many small files;
+    ``files_per_route`` instead shuffles rows by (route, a hash of the row
+    modulo ``files_per_route``), so each route gets at most that many files
+    and a large route is still written by that many tasks. With
+    ``replace=True`` the write overwrites only the routes present in ``df``
+    and leaves every other route's files untouched.
     """
     out = with_route(df, key)
+    if files_per_route:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_route))
+        out = out.repartition(ROUTE, spread)
     writer = out.write.mode("overwrite" if replace else mode).partitionBy(ROUTE)
     if replace:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -150,8 +150,11 @@ def stream_bounded_run(
 
 def _batch_reporter(report: dict):
     def record(batch: DataFrame, batch_id: int) -> None:
-        # One small aggregate per micro-batch: its file and row counts.
-        stats = batch.agg(F.count_distinct("__file").alias("files"), F.count(F.lit(1)).alias("rows")).first()
+        # One small aggregate per micro-batch: its file and row counts. A
+        # batch takes a bounded number of files, so the set of names is small.
+        stats = batch.agg(
+            F.size(F.collect_set("__file")).alias("files"), F.count(F.lit(1)).alias("rows")
+        ).first()
         if stats.rows:
             report[batch_id] = (stats.files, stats.rows)
 

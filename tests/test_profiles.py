@@ -2,7 +2,6 @@ import math
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same
 from tremor.functions.readings import magnitude

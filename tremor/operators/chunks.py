@@ -80,6 +80,30 @@ def with_chunks(
     return ranked
 
 
+def select_keys(df: DataFrame, values: Sequence[str], key: str = "pid") -> DataFrame:
+    """Rows whose key equals one of ``values`` exactly (case, spaces and Unicode count); null never matches."""
+    return df.where(F.col(key).isin(list(values)))
+
+
+def slice_rows(
+    df: DataFrame,
+    start: int,
+    stop: int | None = None,
+    key: str = "pid",
+    order: str = "seq",
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Positions ``start`` (kept) to ``stop`` (excluded, or the end when None) of every key's series.
+
+    Adds ``pos``; a key with at most ``start`` rows gives no rows.
+    """
+    ranked = with_position(df.where(F.col(key).isNotNull()), key, order, "pos", width=width)
+    kept = F.col("pos") >= start
+    if stop is not None:
+        kept = kept & (F.col("pos") < stop)
+    return ranked.where(kept)
+
+
 def chunk_manifest(chunked: DataFrame, key: str = "pid", order: str = "seq") -> DataFrame:
     """One row per (key, chunk) holding rows: n, first/last pos and first/last order value."""
     return chunked.groupBy(key, "chunk").agg(

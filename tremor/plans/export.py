@@ -30,7 +30,7 @@ from tremor.plans.streams import CHUNK_COLUMNS, MAG_SCHEMA, magnitude_rows, rout
 from tremor.sources import fs
 from tremor.sources.csv import read_csv
 from tremor.sources.tables import readings
-from tremor.sources.workspace import fresh_dir
+from tremor.sources.workspace import fresh_dir, materialize
 from tremor.streaming.runs import drain
 from tremor.streaming.sinks import read_sink, start_sink
 from tremor.streaming.sources import stream_csv
@@ -96,7 +96,10 @@ def export_magnitudes(
         return spark.createDataFrame([], MAG_SCHEMA)
     if restart:
         files = chunked.groupBy("pid").agg((F.max("chunk") + 1).alias("__files"))
-        early = chunked.join(files, "pid").withColumn("__early", F.col("chunk") < F.ceil(F.col("__files") / 2))
+        # Both halves are written from one computation of the positions.
+        early = materialize(
+            chunked.join(files, "pid").withColumn("__early", F.col("chunk") < F.ceil(F.col("__files") / 2))
+        )
         write_chunks(early.where("__early"), folders.chunks, CHUNK_COLUMNS)
         _stream_keys(spark, folders, present, stream_header)
         write_chunks(early.where(~F.col("__early")), folders.chunks, CHUNK_COLUMNS, mode="append")

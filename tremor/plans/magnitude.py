@@ -24,6 +24,7 @@ from tremor.functions.readings import (
     sum_of_squares,
     time_ms,
 )
+from tremor.operators.chunks import select_keys
 from tremor.operators.ordered import nth_smallest, value_histogram
 from tremor.sources.tables import readings
 from tremor.sources.workspace import materialize
@@ -43,7 +44,7 @@ def with_magnitude(df: DataFrame, name: str = "mag", method: str = "sqrt") -> Da
 
 def filter_key(spark: SparkSession, folder: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Readings of one participant, by exact pid text; a null pid matches nothing."""
-    return readings(spark, folder).where(F.col("pid") == F.lit(key))
+    return select_keys(readings(spark, folder), [key])
 
 
 FILTER_KEY_SQL = "SELECT * FROM accel_readings WHERE pid = 'AK4729'"

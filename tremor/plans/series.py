@@ -20,6 +20,7 @@ from tremor.operators.chunks import (
     chunk_counts,
     chunk_label as label_of,
     chunk_manifest as manifest_of,
+    slice_rows,
     with_chunks,
 )
 from tremor.operators.ordered import with_position
@@ -106,7 +107,7 @@ WHERE pid IN (SELECT pid FROM k) AND pos < 500 * (SELECT m FROM m)
 
 def slice_bounded(spark: SparkSession, folder: str, start: int = 500, stop: int = 1000) -> DataFrame:
     """Positions start (kept) to stop (excluded) of every pid's series."""
-    return position_in_key(spark, folder).where((F.col("pos") >= start) & (F.col("pos") < stop))
+    return slice_rows(readings(spark, folder).select("seq", "pid"), start, stop)
 
 
 SLICE_BOUNDED_SQL = _POSITIONS_SQL + "SELECT seq, pid, pos FROM pos WHERE pos >= 500 AND pos < 1000"
@@ -114,7 +115,7 @@ SLICE_BOUNDED_SQL = _POSITIONS_SQL + "SELECT seq, pid, pos FROM pos WHERE pos >=
 
 def slice_open(spark: SparkSession, folder: str, start: int = 2000) -> DataFrame:
     """Every pid's readings from position ``start`` to the end of the series."""
-    return position_in_key(spark, folder).where(F.col("pos") >= start)
+    return slice_rows(readings(spark, folder).select("seq", "pid"), start)
 
 
 SLICE_OPEN_SQL = _POSITIONS_SQL + "SELECT seq, pid, pos FROM pos WHERE pos >= 2000"

@@ -19,7 +19,7 @@ from tremor.operators.chunks import DEFAULT_SIZE, with_chunks
 from tremor.operators.files import ROUTE, partition_folder, write_chunks
 from tremor.sources import fs
 from tremor.sources.tables import READINGS, readings
-from tremor.sources.workspace import fresh_dir
+from tremor.sources.workspace import fresh_dir, materialize
 from tremor.streaming.keyed import read_keyed_table, start_keyed_table
 from tremor.streaming.runs import drain, run_until
 from tremor.streaming.sinks import read_sink, start_sink
@@ -94,8 +94,9 @@ def stream_restart(spark: SparkSession, folder: str, size: int = DEFAULT_SIZE) -
     chunked = with_chunks(readings(spark, folder), "pid", "seq", size)
     per_pid = files_before(chunked)
     total = per_pid.agg(F.sum("__files")).scalar()
-    placed = chunked.join(per_pid, "pid").withColumn(
-        "__first", F.col("__before") + F.col("chunk") < total / 2
+    # Both halves are written from one computation of the positions.
+    placed = materialize(
+        chunked.join(per_pid, "pid").withColumn("__first", F.col("__before") + F.col("chunk") < total / 2)
     )
     write_chunks(placed.where("__first"), chunks, CHUNK_COLUMNS)
     drain([start_sink(magnitude_rows(stream_csv(spark, chunks)), sink, ckpt)])

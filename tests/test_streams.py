@@ -23,8 +23,25 @@ def test_stream_magnitude_equals_batch(spark, sf_dir, duck):
     )
 
 
-def test_stream_csv_sink(spark, sf_dir, duck):
-    assert_same(streams.stream_csv_sink(spark, sf_dir), duck, mag.PROJECT_COLUMNS_SQL + KEYED)
+def test_stream_csv_sink_keeps_every_row(spark, sf_dir, duck):
+    assert_same(streams.stream_csv_sink(spark, sf_dir), duck, mag.PROJECT_COLUMNS_SQL)
+
+
+def test_numbered_files_hold_whole_table_in_order(spark, sf_dir, tmp_path):
+    import csv as csvmod
+    import glob
+
+    from tremor.operators.files import write_numbered_files
+
+    src = spark.read.parquet(f"{sf_dir}/accel_readings.parquet")
+    write_numbered_files(src, str(tmp_path / "f"), ["seq", "pid"], 500)
+    seqs = []
+    for path in sorted(glob.glob(str(tmp_path / "f" / "chunk=*" / "*.csv")), key=lambda p: int(p.split("chunk=")[1].split("/")[0])):
+        with open(path, newline="") as fh:
+            part = [int(r[0]) for r in list(csvmod.reader(fh))[1:]]
+        assert 0 < len(part) <= 500
+        seqs.extend(part)
+    assert seqs == sorted(r.seq for r in src.select("seq").collect())
 
 
 def test_stream_restart(spark, sf_dir, duck):

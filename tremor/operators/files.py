@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremor.operators.ordered import with_position
 from tremor.sources import fs
 from tremor.sources.csv import LOSSLESS
 
@@ -91,6 +92,28 @@ def write_chunks(
     _csv_writer(out, header, mode).partitionBy(ROUTE, "chunk").csv(path)
 
 
+def write_numbered_files(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    size: int,
+    order: str = "seq",
+    header: bool = True,
+    mode: str = "errorifexists",
+) -> None:
+    """The whole table, in ``order``, as CSV files of at most ``size`` rows (``chunk=<n>/`` folders).
+
+    Every row is kept, whatever its key. Rows are numbered over the whole
+    table with the bucketed positional operator, so no single task ranks
+    the table.
+    """
+    numbered = with_position(df.withColumn("__all", F.lit(0)), "__all", order, "__pos").withColumn(
+        "chunk", F.floor(F.col("__pos") / size).cast("bigint")
+    )
+    out = numbered.repartition("chunk").sortWithinPartitions("chunk", order).select(*columns, "chunk")
+    _csv_writer(out, header, mode).partitionBy("chunk").csv(path)
+
+
 def partition_folder(df: DataFrame, values: Sequence[tuple[str, object]]) -> str:
     """Relative folder of a partition, escaped the way Spark names partition folders."""
     jvm = df.sparkSession.sparkContext._jvm

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tremor.functions.readings import READING_SCHEMA, finite_or_null, magnitude, ms_to_timestamp, time_ms
 from tremor.operators.chunks import DEFAULT_SIZE, with_chunks
-from tremor.operators.files import ROUTE, partition_folder, write_chunks
+from tremor.operators.files import ROUTE, partition_folder, write_chunks, write_numbered_files
 from tremor.sources import fs
 from tremor.sources.tables import READINGS, readings
 from tremor.sources.workspace import fresh_dir, materialize
@@ -63,10 +63,11 @@ def stream_magnitude(spark: SparkSession, folder: str) -> DataFrame:
     return read_sink(spark, f"{work}/sink", READING_SCHEMA + ", mag DOUBLE")
 
 
-def stream_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Magnitudes of streamed chunk files appended to a checkpointed CSV sink, read back."""
+def stream_csv_sink(spark: SparkSession, folder: str, size: int = DEFAULT_SIZE) -> DataFrame:
+    """Every reading, as seq-ordered CSV files of at most ``size`` rows, streamed into a
+    checkpointed CSV sink of time, pid and magnitude, read back."""
     work = fresh_dir(spark, "stream-sink")
-    write_chunk_files(readings(spark, folder), f"{work}/chunks")
+    write_numbered_files(readings(spark, folder), f"{work}/chunks", CHUNK_COLUMNS, size)
     rows = magnitude_rows(stream_csv(spark, f"{work}/chunks"))
     drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint")])
     return read_sink(spark, f"{work}/sink", MAG_SCHEMA)

@@ -30,6 +30,7 @@ CASES = [
     ("dedup_readings", quality.dedup_readings, quality.DEDUP_READINGS_SQL),
     ("late_readings", quality.late_readings, quality.LATE_READINGS_SQL),
     ("time_gap_sessions", quality.time_gap_sessions, quality.TIME_GAP_SESSIONS_SQL),
+    ("session_magnitude_summary", quality.session_magnitude_summary, quality.SESSION_MAGNITUDE_SUMMARY_SQL),
     ("sink_part_scan", sinks.sink_part_scan, sinks.SINK_PART_SCAN_SQL),
     ("sink_stray_files", sinks.sink_stray_files, sinks.SINK_STRAY_FILES_SQL),
     ("sink_batch_summary", sinks.sink_batch_summary, sinks.SINK_BATCH_SUMMARY_SQL),

@@ -181,6 +181,7 @@ def gap_sessions(
     t: str,
     gap: int,
     width: int = DEFAULT_WIDTH,
+    value: str | None = None,
 ) -> DataFrame:
     """Split each key's rows, ordered by the integral column ``t``, wherever ``t`` jumps by more than ``gap``.
 
@@ -189,10 +190,15 @@ def gap_sessions(
     collapse to one (t, multiplicity) row first; the rest is computed per
     (key, ``t`` bucket), with the last time of the previous bucket and the
     number of sessions started before each bucket carried in from a small
-    per-bucket table.
+    per-bucket table. With ``value``, each session also gets n_value, the
+    count of its finite values, and their mean_value and max_value.
     """
     keys = _keys(key)
-    dist = df.groupBy(*keys, t).agg(F.count(F.lit(1)).alias("__c")).withColumn(_B, bucket_of(t, width))
+    aggs = [F.count(F.lit(1)).alias("__c")]
+    if value:
+        fin = F.when(F.abs(F.col(value)) < F.lit(float("inf")), F.col(value))
+        aggs += [F.count(fin).alias("__vn"), F.sum(fin).alias("__vs"), F.max(fin).alias("__vx")]
+    dist = df.groupBy(*keys, t).agg(*aggs).withColumn(_B, bucket_of(t, width))
     w = Window.partitionBy(*keys, _B).orderBy(t)
     # Read by two branches (the per-bucket table and the final numbering), so
     # computed once; the checkpoint keeps its (key, bucket) partitioning.
@@ -224,6 +230,11 @@ def gap_sessions(
             - 1
         ).cast("bigint"),
     )
-    return numbered.groupBy(*keys, "session_no").agg(
-        F.min(t).alias("start"), F.max(t).alias("end"), F.sum("__c").alias("n")
-    )
+    out = [F.min(t).alias("start"), F.max(t).alias("end"), F.sum("__c").alias("n")]
+    if value:
+        out += [
+            F.sum("__vn").alias("n_value"),
+            (F.sum("__vs") / F.when(F.sum("__vn") > 0, F.sum("__vn"))).alias("mean_value"),
+            F.max("__vx").alias("max_value"),
+        ]
+    return numbered.groupBy(*keys, "session_no").agg(*out)

@@ -100,6 +100,25 @@ def time_gap_sessions(spark: SparkSession, folder: str, gap_ms: int = 60_000) ->
     )
 
 
+def session_magnitude_summary(spark: SparkSession, folder: str, gap_ms: int = 60_000) -> DataFrame:
+    """Per wear session (as in ``time_gap_sessions``): rows, finite magnitudes, their mean and peak."""
+    timed = (
+        readings(spark, folder)
+        .select("pid", time_ms("time").alias("time_ms"), magnitude().alias("mag"))
+        .where(F.col("pid").isNotNull() & F.col("time_ms").isNotNull())
+    )
+    return gap_sessions(timed, "pid", "time_ms", gap_ms, value="mag").select(
+        "pid",
+        "session_no",
+        F.col("start").alias("start_ms"),
+        F.col("end").alias("end_ms"),
+        "n",
+        F.col("n_value").alias("n_mag"),
+        F.col("mean_value").alias("mean_mag"),
+        F.col("max_value").alias("max_mag"),
+    )
+
+
 TIME_GAP_SESSIONS_SQL = f"""
 WITH t AS (SELECT pid, {TIME_MS_SQL} AS time_ms, seq FROM accel_readings),
 s AS (SELECT pid, time_ms, seq, CASE WHEN time_ms - lag(time_ms) OVER (PARTITION BY pid ORDER BY time_ms, seq)
@@ -152,3 +171,17 @@ SELECT seq, reason IS NULL AS valid, reason FROM (
       THEN 'axis'
   END AS reason FROM accel_readings)
 """
+
+
+SESSION_MAGNITUDE_SUMMARY_SQL = f"""
+WITH t AS (SELECT pid, {TIME_MS_SQL} AS time_ms, seq,
+                  CASE WHEN isfinite({MAG_SQL}) THEN {MAG_SQL} END AS fmag FROM accel_readings),
+s AS (SELECT pid, time_ms, seq, fmag, CASE WHEN time_ms - lag(time_ms) OVER (PARTITION BY pid ORDER BY time_ms, seq)
+        > 60000 OR lag(time_ms) OVER (PARTITION BY pid ORDER BY time_ms, seq) IS NULL THEN 1 ELSE 0 END AS st
+      FROM t WHERE pid IS NOT NULL AND time_ms IS NOT NULL),
+n AS (SELECT pid, time_ms, fmag, sum(st) OVER (PARTITION BY pid ORDER BY time_ms, seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS session_no FROM s)
+SELECT pid, session_no, min(time_ms) AS start_ms, max(time_ms) AS end_ms, count(*) AS n,
+       count(fmag) AS n_mag, avg(fmag) AS mean_mag, max(fmag) AS max_mag
+FROM n GROUP BY pid, session_no
+"""

@@ -150,3 +150,53 @@ def test_missing_source_is_an_error(spark, tmp_path):
 def test_empty_source_gives_empty_sink(spark, tmp_path):
     os.makedirs(tmp_path / "src")
     assert _run(spark, str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")) == 0
+
+
+def test_stray_part_file_in_sink_is_not_read(spark, tmp_path):
+    src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    _write(src, "a.csv", ["time,pid,x,y,z", "1,a,3,4,12", "2,a,1,1,1"])
+    assert _run(spark, src, sink, str(tmp_path / "ckpt")) == 2
+    # A part file left behind by a failed attempt, not in the sink's log.
+    _write(sink, "part-99999-stray-c000.csv", ["7,a,1.0", "8,a,2.0"])
+    assert read_sink(spark, sink, streams.MAG_SCHEMA).count() == 2
+
+
+def test_ingest_refuses_outputs_inside_the_landing_folder(spark, tmp_path):
+    from tremor.plans.ingest import ingest_landing
+
+    landing = str(tmp_path / "landing")
+    _write(landing, "a.csv", ["time,pid,x,y,z", "1,a,3,4,12"])
+    with pytest.raises(ValueError, match="overlap"):
+        ingest_landing(spark, landing, landing + "/sink", str(tmp_path / "q"), str(tmp_path / "c"))
+
+
+def test_ingest_quarantines_corrupt_lines(spark, tmp_path):
+    from tremor.plans.ingest import ingest_landing, read_landed, read_quarantine
+
+    # Made-up landed file: header, good, empty axis, bad axis, short, long, quoted pid, blank.
+    landing = str(tmp_path / "landing")
+    lines = [
+        "time,pid,x,y,z",
+        "1,a,3,4,12",
+        "2,a,,1,1",
+        "3,a,oops,1,1",
+        "4,a,1,1",
+        "5,a,1,2,2,9",
+        '6,"a,b",0,0,0',
+        "",
+        "007,a,0,0,1",
+    ]
+    _write(landing + "/a", "a_0.csv", lines)
+    ingest_landing(spark, landing, str(tmp_path / "sink"), str(tmp_path / "q"), str(tmp_path / "c"))
+    got = sorted(tuple(r) for r in read_landed(spark, str(tmp_path / "sink")).collect())
+    assert got == [
+        ("a/a_0.csv", 2, "1", "a", 13.0),
+        ("a/a_0.csv", 3, "2", "a", None),
+        ("a/a_0.csv", 4, "3", "a", None),
+        ("a/a_0.csv", 5, "4", "a", None),
+        ("a/a_0.csv", 6, "5", "a", 3.0),
+        ("a/a_0.csv", 7, "6", "a,b", 0.0),
+        ("a/a_0.csv", 9, "007", "a", 1.0),
+    ]
+    bad = sorted(tuple(r) for r in read_quarantine(spark, str(tmp_path / "q")).collect())
+    assert bad == [("a/a_0.csv", 4, "3,a,oops,1,1"), ("a/a_0.csv", 5, "4,a,1,1"), ("a/a_0.csv", 6, "5,a,1,2,2,9")]

@@ -106,3 +106,13 @@ def test_chunk_edges(spark, na, nb, keep, full, aligned):
         got = with_chunks(df, keys=ab, width=64, **kw)
         assert (_sizes(got, "a"), _sizes(got, "b")) == want
         assert got.where(~F.col("pid").isin(ab)).count() == 0
+
+
+def test_chunk_bounds_across_blocks(spark, monkeypatch):
+    from tremor.operators import chunks
+
+    monkeypatch.setattr(chunks, "BOUNDS_BLOCK", 3)
+    counts = spark.createDataFrame([("a", 10), ("b", 1), ("c", 3000), ("d", 0)], "pid string, n long")
+    got = sorted(tuple(r) for r in chunks.chunk_bounds(counts, size=500).collect())
+    want = [("a", 0, 0, 10), ("b", 0, 0, 1)] + [("c", i, i * 500, (i + 1) * 500) for i in range(6)]
+    assert got == sorted(want)

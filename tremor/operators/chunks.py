@@ -115,21 +115,33 @@ def chunk_manifest(chunked: DataFrame, key: str = "pid", order: str = "seq") ->
     )
 
 
+# Chunks generated per task when a key's chunk rows are spelled out.
+BOUNDS_BLOCK = 1 << 16
+
+
 def chunk_bounds(counts: DataFrame, key: str = "pid", size: int = DEFAULT_SIZE) -> DataFrame:
     """Every chunk of every key from its row count: start_pos and stop_pos (stop excluded).
 
     Works on the per-key count table alone, so it never touches the rows.
+    A key's chunks are first cut into blocks of ``BOUNDS_BLOCK`` chunks and
+    the blocks spread over the session's tasks, so a key with billions of
+    rows does not have all its chunk rows generated by one task.
     """
     n_chunks = F.ceil(F.col("n") / size).cast("bigint")
-    return (
-        counts.where(F.col("n") > 0)
-        .select(key, "n", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("chunk"))
-        .select(
-            key,
-            "chunk",
-            (F.col("chunk") * size).alias("start_pos"),
-            F.least((F.col("chunk") + 1) * size, F.col("n")).alias("stop_pos"),
-        )
+    block = F.lit(BOUNDS_BLOCK).cast("bigint")
+    blocks = counts.where(F.col("n") > 0).select(
+        key,
+        "n",
+        n_chunks.alias("__chunks"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1, block)).alias("__first"),
+    )
+    spread = blocks.repartition(counts.sparkSession.sparkContext.defaultParallelism)
+    last = F.least(F.col("__first") + block, F.col("__chunks")) - 1
+    return spread.select(key, "n", F.explode(F.sequence(F.col("__first"), last)).alias("chunk")).select(
+        key,
+        "chunk",
+        (F.col("chunk") * size).alias("start_pos"),
+        F.least((F.col("chunk") + 1) * size, F.col("n")).alias("stop_pos"),
     )
 
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremor.functions.readings import finite_or_null
 from tremor.sources.workspace import materialize
 
 # Width of an order-column bucket. The order column is unique within a
@@ -196,7 +197,7 @@ def gap_sessions(
     keys = _keys(key)
     aggs = [F.count(F.lit(1)).alias("__c")]
     if value:
-        fin = F.when(F.abs(F.col(value)) < F.lit(float("inf")), F.col(value))
+        fin = finite_or_null(value)
         aggs += [F.count(fin).alias("__vn"), F.sum(fin).alias("__vs"), F.max(fin).alias("__vx")]
     dist = df.groupBy(*keys, t).agg(*aggs).withColumn(_B, bucket_of(t, width))
     w = Window.partitionBy(*keys, _B).orderBy(t)

@@ -16,9 +16,15 @@ from tremor.functions.lines import is_blank, is_data, is_header, parsed_columns,
 from tremor.sources.tables import lines
 
 
-def first_landings(df: DataFrame) -> DataFrame:
-    """Lines of each file name's first landing only."""
-    first = df.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+def first_landings(df: DataFrame, landings: DataFrame | None = None) -> DataFrame:
+    """Lines of each file name's first landing only.
+
+    ``landings`` may hold (file_name, first_landed_at) already computed.
+    """
+    if landings is None:
+        first = df.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    else:
+        first = landings.select("file_name", F.col("first_landed_at").alias("landed_at"))
     return df.join(first, ["file_name", "landed_at"], "left_semi")
 
 
@@ -48,7 +54,7 @@ def landed_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
     corrupt = F.col("__corrupt")
     counts = (
-        first_landings(all_lines)
+        first_landings(all_lines, landings)
         .withColumn("__corrupt", parsed_columns(raw_fields("line"))["corrupt"])
         .groupBy("file_name")
         .agg(

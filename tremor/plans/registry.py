@@ -57,10 +57,19 @@ def normalize_id(s: str | None) -> str | None:
     return "".join(unicodedata.normalize("NFKC", s).split()).upper()
 
 
-@F.pandas_udf(StringType())
-def normalized_id(s: pd.Series) -> pd.Series:
-    """Vectorised ``normalize_id``; applied to distinct ids only."""
-    return s.map(normalize_id)
+def normalized_id(col: str) -> F.Column:
+    """``normalize_id`` of a string column, as a vectorised (Arrow) UDF; applied to distinct ids only.
+
+    The function is built here, not imported by name, so Python workers
+    receive its code and need not have this package installed.
+    """
+
+    def normalize(s: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return s.map(lambda v: None if v is None else "".join(ud.normalize("NFKC", v).split()).upper())
+
+    return F.pandas_udf(normalize, StringType())(col)
 
 
 def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

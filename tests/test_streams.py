@@ -200,3 +200,13 @@ def test_ingest_quarantines_corrupt_lines(spark, tmp_path):
     ]
     bad = sorted(tuple(r) for r in read_quarantine(spark, str(tmp_path / "q")).collect())
     assert bad == [("a/a_0.csv", 4, "3,a,oops,1,1"), ("a/a_0.csv", 5, "4,a,1,1"), ("a/a_0.csv", 6, "5,a,1,2,2,9")]
+
+
+def test_sink_inside_its_source_is_refused(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _write(src, "a.csv", ["time,pid,x,y,z", "1,a,3,4,12"])
+    rows = streams.magnitude_rows(stream_csv(spark, src))
+    with pytest.raises(ValueError, match="overlap"):
+        start_sink(rows, src + "/sink", str(tmp_path / "ckpt"), source=src)
+    with pytest.raises(ValueError, match="overlap"):
+        start_sink(rows, str(tmp_path / "sink"), str(tmp_path / "sink" / "ckpt"))

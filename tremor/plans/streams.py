@@ -59,7 +59,7 @@ def stream_magnitude(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream-magnitude")
     write_chunk_files(readings(spark, folder), f"{work}/chunks")
     rows = stream_csv(spark, f"{work}/chunks").select(*CHUNK_COLUMNS, magnitude().alias("mag"))
-    drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint")])
+    drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint", source=f"{work}/chunks")])
     return read_sink(spark, f"{work}/sink", READING_SCHEMA + ", mag DOUBLE")
 
 
@@ -69,7 +69,7 @@ def stream_csv_sink(spark: SparkSession, folder: str, size: int = DEFAULT_SIZE)
     work = fresh_dir(spark, "stream-sink")
     write_numbered_files(readings(spark, folder), f"{work}/chunks", CHUNK_COLUMNS, size)
     rows = magnitude_rows(stream_csv(spark, f"{work}/chunks"))
-    drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint")])
+    drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint", source=f"{work}/chunks")])
     return read_sink(spark, f"{work}/sink", MAG_SCHEMA)
 
 
@@ -113,7 +113,7 @@ def _per_key_queries(spark, work, keys, **start):
         fs.mkdirs(spark, source)
         sink, ckpt = f"{work}/sinks/{i}", f"{work}/checkpoints/{i}"
         rows = magnitude_rows(stream_csv(spark, source))
-        queries.append(start_sink(rows, sink, ckpt, name=None, **start))
+        queries.append(start_sink(rows, sink, ckpt, source=source, **start))
         sinks[key] = sink
     return queries, sinks
 

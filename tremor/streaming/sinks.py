@@ -76,14 +76,18 @@ def start_sink(
     interval: str | None = None,
     partition_by: list[str] | None = None,
     name: str | None = None,
+    source: str | None = None,
 ) -> StreamingQuery:
     """Start an append-only file sink with its checkpoint, after checking they belong together.
 
     CSV sinks are headerless and lossless (see ``tremor.sources.csv``). By
     default the query takes everything available and stops; ``interval``
-    runs it on a processing-time trigger instead.
+    runs it on a processing-time trigger instead. The sink, the checkpoint
+    and the ``source`` folder, when given, must not lie inside one another:
+    a file source reads nested files, so a sink inside it would feed itself.
     """
     spark = df.sparkSession
+    fs.check_disjoint(spark, sink=sink, checkpoint=checkpoint, source=source)
     check_pair(spark, sink, checkpoint)
     _mark(spark, sink, checkpoint)
     w = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)

@@ -210,3 +210,39 @@ def test_sink_inside_its_source_is_refused(spark, tmp_path):
         start_sink(rows, src + "/sink", str(tmp_path / "ckpt"), source=src)
     with pytest.raises(ValueError, match="overlap"):
         start_sink(rows, str(tmp_path / "sink"), str(tmp_path / "sink" / "ckpt"))
+
+
+def _keyed_counts(spark, folder, table, ckpt):
+    from tremor.streaming.keyed import read_keyed_table, start_keyed_table
+    from tremor.streaming.sources import stream_table
+
+    agg = stream_table(spark, folder, "accel_readings", max_files=1).groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
+    drain([start_keyed_table(agg, table, ckpt)])
+    return {r.pid: r.n for r in read_keyed_table(spark, table, ["pid"], "pid STRING, n BIGINT").collect()}
+
+
+def test_keyed_table_resumes_counts_after_restart(spark, tmp_path):
+    schema = "seq long, time string, pid string, x float, y float, z float"
+    data = str(tmp_path / "data")
+    table = str(tmp_path / "data" / "accel_readings.parquet")
+    first = [(1, "1", "a", 1.0, 1.0, 1.0), (2, "2", "b", 1.0, 1.0, 1.0), (3, "3", None, 1.0, 1.0, 1.0)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(table)
+    out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    assert _keyed_counts(spark, data, out, ckpt) == {"a": 1, "b": 1, None: 1}
+    assert _keyed_counts(spark, data, out, ckpt) == {"a": 1, "b": 1, None: 1}
+    second = [(4, "4", "a", 1.0, 1.0, 1.0), (5, "5", "c", 1.0, 1.0, 1.0)]
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(table)
+    assert _keyed_counts(spark, data, out, ckpt) == {"a": 2, "b": 1, "c": 1, None: 1}
+
+
+def test_stream_dedup_keeps_smallest_seq_across_batches(spark, tmp_path):
+    nan = float("nan")
+    schema = "seq long, time string, pid string, x float, y float, z float"
+    table = str(tmp_path / "accel_readings.parquet")
+    # The copy with the larger seq arrives first, its original in a later file.
+    spark.createDataFrame([(9, "1", "a", nan, -0.0, None)], schema).coalesce(1).write.parquet(table)
+    spark.createDataFrame([(4, "1", "a", nan, 0.0, None), (5, "2", "a", 1.0, 2.0, 2.0)], schema).coalesce(
+        1
+    ).write.mode("append").parquet(table)
+    got = sorted((r.seq, r.time) for r in streams.stream_dedup_readings(spark, str(tmp_path)).collect())
+    assert got == [(4, "1"), (5, "2")]

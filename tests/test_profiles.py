@@ -34,6 +34,7 @@ CASES = [
     ("sink_part_scan", sinks.sink_part_scan, sinks.SINK_PART_SCAN_SQL),
     ("sink_stray_files", sinks.sink_stray_files, sinks.SINK_STRAY_FILES_SQL),
     ("sink_batch_summary", sinks.sink_batch_summary, sinks.SINK_BATCH_SUMMARY_SQL),
+    ("sink_unparseable_magnitudes", sinks.sink_unparseable_magnitudes, sinks.SINK_UNPARSEABLE_MAGNITUDES_SQL),
 ]
 
 
@@ -155,3 +156,22 @@ def test_sessions_split_across_buckets(spark):
     for width in (1, 3, 64, 1 << 20):
         got = sorted(tuple(r) for r in gap_sessions(df, "pid", "t", 60, width=width).collect())
         assert got == [(p, s, a, b, n) for p, s, a, b, n in want]
+
+
+def test_unparseable_magnitudes_found(spark, tmp_path):
+    # Made-up sink rows: a good value, a leaked header, text and a Unicode minus.
+    rows = [
+        (0, "mag_a", "mag_a/p0.csv", 1, "1", "a", "1.5"),
+        (1, "mag_a", "mag_a/p0.csv", 2, "time", "pid", None),
+        (2, "mag_a", "mag_a/p0.csv", 3, "2", "a", "oops"),
+        (3, "mag_a", "mag_a/p0.csv", 4, "3", "a", "\u22121.0"),
+        (4, "mag_a", "mag_a/p1.csv", 1, "4", "a", "bad"),
+    ]
+    spark.createDataFrame(
+        rows, "row_id long, sink string, part_file string, line_no int, _c0 string, _c1 string, _c2 string"
+    ).write.parquet(str(tmp_path / "sink_rows.parquet"))
+    spark.createDataFrame(
+        [("mag_a/p0.csv", "mag_a", 0, None)], "part_file string, sink string, batch_id long, committed_at timestamp"
+    ).write.parquet(str(tmp_path / "sink_log.parquet"))
+    got = sorted(r.line_no for r in sinks.sink_unparseable_magnitudes(spark, str(tmp_path)).collect())
+    assert got == [3, 4]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.functions.lines import NUMBER
 from tremor.sources.tables import sink_log, sink_rows
 
 SINK_COLUMNS = ("sink", "_c0", "_c1", "_c2")
@@ -71,3 +72,21 @@ SELECT l.sink, l.batch_id, count(*) AS n_files, coalesce(sum(r.rows), 0)::BIGINT
 FROM sink_log l LEFT JOIN (SELECT part_file, count(*) AS rows FROM sink_rows GROUP BY part_file) r
 ON l.part_file = r.part_file GROUP BY l.sink, l.batch_id
 """
+
+
+def sink_unparseable_magnitudes(spark: SparkSession, folder: str) -> DataFrame:
+    """Committed sink rows whose magnitude text is present but not a number.
+
+    An export that reads the sinks with a DOUBLE magnitude would turn these
+    into nulls; leaked header rows have no magnitude text and are not listed.
+    """
+    rows = committed_rows(sink_rows(spark, folder), sink_log(spark, folder))
+    bad = F.col("_c2").isNotNull() & ~F.col("_c2").rlike(NUMBER)
+    return rows.where(bad).select("sink", "part_file", "line_no", "_c0", "_c1", "_c2")
+
+
+SINK_UNPARSEABLE_MAGNITUDES_SQL = """
+SELECT sink, part_file, line_no, _c0, _c1, _c2 FROM sink_rows
+WHERE part_file IN (SELECT part_file FROM sink_log) AND _c2 IS NOT NULL
+  AND NOT regexp_full_match(_c2, '[+-]?(?:(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)')
+"""

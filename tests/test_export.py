@@ -96,3 +96,12 @@ def test_level_clusters_cover_every_timed_minute(spark, sf_dir):
     assert [r.m for r in levels] == sorted(r.m for r in levels)
     minutes = mag.minute_magnitude(spark, sf_dir).where("n_mag > 0")
     assert got.count() == minutes.count()
+
+
+def test_one_stream_for_many_keys(spark, sf_dir, duck, tmp_path):
+    folders = export.ExportFolders.under(str(tmp_path))
+    keys = ["AK4729", "AL2648", "AM0567", "nobody"]
+    out = export.export_magnitudes(readings(spark, sf_dir), folders, keys=keys, one_stream=True)
+    assert_same(out, duck, mag.PROJECT_COLUMNS_SQL + " WHERE pid IN ('AK4729', 'AL2648', 'AM0567')")
+    for key in keys[:3]:
+        assert len(glob.glob(f"{folders.exports}/route={key}/part-*")) == 1

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.operators.chunks import DEFAULT_SIZE, chunk_counts, with_chunks
-from tremor.operators.files import compact, write_chunks, write_header_only_chunks
+from tremor.operators.files import ROUTE, compact, write_chunks, write_header_only_chunks
 from tremor.plans.streams import CHUNK_COLUMNS, MAG_SCHEMA, magnitude_rows, route_path
 from tremor.sources import fs
-from tremor.sources.csv import read_csv
+from tremor.sources.csv import LOSSLESS, read_csv
 from tremor.sources.tables import readings
 from tremor.sources.workspace import fresh_dir, materialize
 from tremor.streaming.runs import drain
@@ -69,9 +69,15 @@ def export_magnitudes(
     policy: str = "all",
     stream_header: bool = True,
     restart: bool = False,
+    one_stream: bool = False,
 ) -> DataFrame:
     """Run the export for ``keys`` and return the exported files read back (time, pid, mag).
 
+    By default every key has its own stream, checkpoint and sink, all
+    running at once. With many keys, ``one_stream=True`` runs a single
+    stream whose sink is partitioned by key instead, and compacts every
+    key's rows into one file per key folder in a single job.
+
     ``df`` holds readings (seq, time, pid, x, y, z). A key with no rows
     gets no files. With ``restart=True`` the stream stage stops after the
     first half of each key's chunk files and resumes from its checkpoint
@@ -80,6 +86,8 @@ def export_magnitudes(
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {sorted(POLICIES)}")
+    if one_stream and (restart or not stream_header):
+        raise ValueError("one_stream routes rows by their pid, so it needs headers and no restart")
     spark = df.sparkSession
     fs.check_disjoint(
         spark,
@@ -108,6 +116,8 @@ def export_magnitudes(
     if not stream_header and policy == "all":
         ends = [(k, counts[k] // size) for k in present if counts[k] % size == 0]
         write_header_only_chunks(chunked, folders.chunks, CHUNK_COLUMNS, ends)
+    if one_stream:
+        return _export_one_stream(spark, folders)
     _stream_keys(spark, folders, present, stream_header)
     out = None
     for i, _ in enumerate(present):
@@ -118,6 +128,23 @@ def export_magnitudes(
     return out
 
 
+def _export_one_stream(spark: SparkSession, folders: ExportFolders) -> DataFrame:
+    sink, ckpt = f"{folders.sinks}/all", f"{folders.checkpoints}/all"
+    rows = magnitude_rows(stream_csv(spark, folders.chunks)).withColumn(ROUTE, F.col("pid"))
+    drain([start_sink(rows, sink, ckpt, partition_by=[ROUTE], source=folders.chunks)])
+    committed = read_sink(spark, sink, MAG_SCHEMA + f", {ROUTE} STRING")
+    # One task per key writes that key's single file.
+    (
+        committed.repartition(ROUTE)
+        .write.partitionBy(ROUTE)
+        .options(**LOSSLESS)
+        .option("header", "false")
+        .mode("errorifexists")
+        .csv(folders.exports)
+    )
+    return read_csv(spark, folders.exports, MAG_SCHEMA + f", {ROUTE} STRING", header=False).drop(ROUTE)
+
+
 def kept_counts(df: DataFrame, keys: Sequence[str], size: int, policy: str) -> dict[str, int]:
     """Rows each requested key keeps under ``policy``, from per-key counts alone (one row per key)."""
     per_key = chunk_counts(df.where(F.col("pid").isin(list(keys))), "pid", size).collect()

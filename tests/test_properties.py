@@ -92,3 +92,34 @@ def test_no_window_over_whole_participant(spark, sf_dir):
     plan = _plan(series.position_in_key(spark, sf_dir))
     row_windows = re.findall(r"Window \[row_number\(\) windowspecdefinition\(([^,]+), ([^,]+),", plan)
     assert row_windows and all("__bucket" in second for _, second in row_windows)
+
+
+TEXT = st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\n\r"), max_size=12
+).filter(lambda s: s != "\\N")
+FLOATS = st.floats(width=32, allow_nan=True, allow_infinity=True)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(
+        st.tuples(st.one_of(st.none(), TEXT), st.one_of(st.none(), TEXT), st.one_of(st.none(), FLOATS)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_csv_round_trip_keeps_text_and_floats(spark, tmp_path_factory, rows):
+    import struct
+
+    from tremor.sources.csv import read_csv, write_csv
+
+    path = str(tmp_path_factory.mktemp("csv") / "t")
+    data = [(i, t, p, x) for i, (t, p, x) in enumerate(rows)]
+    schema = "seq BIGINT, time STRING, pid STRING, x FLOAT"
+    write_csv(spark.createDataFrame(data, schema), path)
+    back = sorted(read_csv(spark, path, schema).collect())
+
+    def key(r):
+        return (r[0], r[1], r[2], None if r[3] is None else struct.pack(">f", r[3]))
+
+    assert [key(r) for r in back] == [key(r) for r in data]

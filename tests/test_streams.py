@@ -246,3 +246,16 @@ def test_stream_dedup_keeps_smallest_seq_across_batches(spark, tmp_path):
     ).write.mode("append").parquet(table)
     got = sorted((r.seq, r.time) for r in streams.stream_dedup_readings(spark, str(tmp_path)).collect())
     assert got == [(4, "1"), (5, "2")]
+
+
+def test_keyed_table_compaction_keeps_latest_rows(spark, tmp_path):
+    from tremor.streaming.keyed import compact_keyed_table, read_keyed_table
+
+    path = str(tmp_path / "t")
+    changes = [("a", 1, 0), ("b", 1, 0), ("a", 3, 2), (None, 5, 1)]
+    spark.createDataFrame(changes, "pid string, n long, batch_id long").write.partitionBy("batch_id").parquet(path)
+    current = sorted((tuple(r) for r in read_keyed_table(spark, path, ["pid"], "pid STRING, n BIGINT").collect()), key=repr)
+    compacted = compact_keyed_table(spark, path, ["pid"], str(tmp_path / "c"))
+    assert sorted((tuple(r)[:2] for r in compacted.collect()), key=repr) == current == sorted(
+        [("a", 3), ("b", 1), (None, 5)], key=repr
+    )

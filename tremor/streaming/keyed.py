@@ -65,3 +65,22 @@ def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], schema
         F.max_by(F.struct(*values), F.col(BATCH)).alias("__v")
     )
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
+
+
+def compact_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> DataFrame:
+    """Write the current rows of the keyed table at ``path`` as a new table at ``target``.
+
+    Bounds the read cost of a table with many change sets: readers switch to
+    ``target`` (and a stream that keeps merging can be restarted on a fresh
+    table seeded from it). ``target`` must not exist; nothing is deleted.
+    """
+    fs.check_disjoint(spark, table=path, target=target)
+    changes = spark.read.parquet(path)
+    values = [c for c in changes.columns if c not in keys and c != BATCH]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("__v")
+    )
+    latest.select(*keys, *[F.col("__v")[c].alias(c) for c in [*values, BATCH]]).write.mode(
+        "errorifexists"
+    ).parquet(target)
+    return spark.read.parquet(target)

@@ -120,6 +120,8 @@ def test_csv_round_trip_keeps_text_and_floats(spark, tmp_path_factory, rows):
     back = sorted(read_csv(spark, path, schema).collect())
 
     def key(r):
-        return (r[0], r[1], r[2], None if r[3] is None else struct.pack(">f", r[3]))
+        # Bits compared exactly, except that every NaN is one value (text has one NaN).
+        x = r[3]
+        return (r[0], r[1], r[2], None if x is None else "NaN" if x != x else struct.pack(">f", x))
 
     assert [key(r) for r in back] == [key(r) for r in data]

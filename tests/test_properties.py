@@ -125,3 +125,44 @@ def test_csv_round_trip_keeps_text_and_floats(spark, tmp_path_factory, rows):
         return (r[0], r[1], r[2], None if x is None else "NaN" if x != x else struct.pack(">f", x))
 
     assert [key(r) for r in back] == [key(r) for r in data]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    times=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 400)), min_size=1, max_size=60),
+    gap=st.integers(0, 50),
+    width=st.sampled_from([1, 16, 1 << 20]),
+)
+def test_gap_sessions_match_a_sorted_scan(spark, times, gap, width):
+    from tremor.operators.ordered import gap_sessions
+
+    df = spark.createDataFrame(times, "pid string, t long")
+    got = sorted(tuple(r) for r in gap_sessions(df, "pid", "t", gap, width=width).collect())
+    want = []
+    for pid in sorted({p for p, _ in times}):
+        ts = sorted(t for p, t in times if p == pid)
+        sessions = [[ts[0]]]
+        for prev, cur in zip(ts, ts[1:]):
+            if cur - prev > gap:
+                sessions.append([])
+            sessions[-1].append(cur)
+        want += [(pid, i, s[0], s[-1], len(s)) for i, s in enumerate(sessions)]
+    assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(-50, 50))), max_size=60),
+    width=st.sampled_from([1, 8, 1 << 20]),
+)
+def test_prior_max_matches_a_running_scan(spark, rows, width):
+    from tremor.operators.ordered import with_prior_max
+
+    data = [(i * 2, p, v) for i, (p, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, pid string, v long")
+    got = {r.seq: r.m for r in with_prior_max(df, "pid", "seq", "v", "m", width=width).collect()}
+    best = {}
+    for seq, pid, v in data:
+        assert got[seq] == best.get(pid)
+        if v is not None:
+            best[pid] = v if best.get(pid) is None else max(best[pid], v)

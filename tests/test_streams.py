@@ -156,7 +156,7 @@ def test_stray_part_file_in_sink_is_not_read(spark, tmp_path):
     src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
     _write(src, "a.csv", ["time,pid,x,y,z", "1,a,3,4,12", "2,a,1,1,1"])
     assert _run(spark, src, sink, str(tmp_path / "ckpt")) == 2
-    # A part file left behind by a failed attempt, not in the sink's log.
+    # Made up for the test: a part file left by a failed attempt, not in the sink's log.
     _write(sink, "part-99999-stray-c000.csv", ["7,a,1.0", "8,a,2.0"])
     assert read_sink(spark, sink, streams.MAG_SCHEMA).count() == 2
 

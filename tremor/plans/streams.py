@@ -26,6 +26,9 @@ from tremor.streaming.sinks import read_sink, start_sink
 from tremor.streaming.sources import stream_csv, stream_table
 
 DEFAULT_KEYS = ("AK4729", "AL2648")
+# Files of a table taken per micro-batch when a table is read as a stream; a
+# bound keeps each batch's state updates and shuffle to a known size.
+TABLE_FILES_PER_BATCH = 1000
 CHUNK_COLUMNS = ["time", "pid", "x", "y", "z"]
 MAG_SCHEMA = "time STRING, pid STRING, mag DOUBLE"
 
@@ -197,7 +200,7 @@ def stream_rate_limited(
 
 def _timed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return (
-        stream_table(spark, folder, READINGS)
+        stream_table(spark, folder, READINGS, TABLE_FILES_PER_BATCH)
         .select("pid", time_ms("time").alias("t"), magnitude().alias("mag"))
         .where(F.col("pid").isNotNull() & F.col("t").isNotNull())
     )
@@ -262,7 +265,11 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = fresh_dir(spark, "stream-dedup")
     keys = ["time", "pid", "x", "y", "z"]
-    agg = stream_table(spark, folder, READINGS).groupBy(*keys).agg(F.min("seq").alias("seq"))
+    agg = (
+        stream_table(spark, folder, READINGS, TABLE_FILES_PER_BATCH)
+        .groupBy(*keys)
+        .agg(F.min("seq").alias("seq"))
+    )
     drain([start_keyed_table(agg, f"{work}/table", f"{work}/checkpoint")])
     table = read_keyed_table(
         spark, f"{work}/table", keys, "time STRING, pid STRING, x FLOAT, y FLOAT, z FLOAT, seq BIGINT"
@@ -273,7 +280,11 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rows_per_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A per-pid reading count table merged from the reading stream each micro-batch."""
     work = fresh_dir(spark, "stream-counts")
-    agg = stream_table(spark, folder, READINGS).groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
+    agg = (
+        stream_table(spark, folder, READINGS, TABLE_FILES_PER_BATCH)
+        .groupBy("pid")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     drain([start_keyed_table(agg, f"{work}/table", f"{work}/checkpoint")])
     return read_keyed_table(spark, f"{work}/table", ["pid"], "pid STRING, n BIGINT")
 

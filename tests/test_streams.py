@@ -259,3 +259,11 @@ def test_keyed_table_compaction_keeps_latest_rows(spark, tmp_path):
     assert sorted((tuple(r)[:2] for r in compacted.collect()), key=repr) == current == sorted(
         [("a", 3), ("b", 1), (None, 5)], key=repr
     )
+
+
+def test_bounded_run_reports_a_key_without_rows(spark, tmp_path):
+    schema = "seq long, time string, pid string, x float, y float, z float"
+    rows = [(i, str(i), "a", 1.0, 2.0, 2.0) for i in range(7)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "accel_readings.parquet"))
+    got = sorted(tuple(r) for r in streams.stream_bounded_run(spark, str(tmp_path), keys=["a", "none"], limit_s=120).collect())
+    assert got == [("a", 7, True), ("none", 0, True)]

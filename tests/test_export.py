@@ -105,3 +105,10 @@ def test_one_stream_for_many_keys(spark, sf_dir, duck, tmp_path):
     assert_same(out, duck, mag.PROJECT_COLUMNS_SQL + " WHERE pid IN ('AK4729', 'AL2648', 'AM0567')")
     for key in keys[:3]:
         assert len(glob.glob(f"{folders.exports}/route={key}/part-*")) == 1
+
+
+def test_aligned_export_is_empty_when_a_key_has_no_rows(spark, sf_dir, tmp_path):
+    folders = export.ExportFolders.under(str(tmp_path))
+    out = export.export_magnitudes(readings(spark, sf_dir), folders, keys=["AK4729", "nobody"], policy="aligned")
+    assert out.count() == 0 and out.columns == ["time", "pid", "mag"]
+    assert not glob.glob(f"{folders.chunks}/*")

@@ -267,3 +267,13 @@ def test_bounded_run_reports_a_key_without_rows(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "accel_readings.parquet"))
     got = sorted(tuple(r) for r in streams.stream_bounded_run(spark, str(tmp_path), keys=["a", "none"], limit_s=120).collect())
     assert got == [("a", 7, True), ("none", 0, True)]
+
+
+def test_rate_limited_with_a_pause_between_triggers(spark, tmp_path):
+    schema = "seq long, time string, pid string, x float, y float, z float"
+    rows = [(i, str(i), "abc"[i % 3], 1.0, 2.0, 2.0) for i in range(30)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "accel_readings.parquet"))
+    got = streams.stream_rate_limited(spark, str(tmp_path), files_per_batch=2, pause="200 milliseconds")
+    batches = got.orderBy("batch_id").collect()
+    assert sum(r.n_files for r in batches) == 3 and sum(r.n_rows for r in batches) == 30
+    assert all(r.n_files <= 2 for r in batches)

@@ -95,3 +95,11 @@ def test_typed_lines_match_python_csv(spark, any_dir, tmp_path):
                 )
             assert r.corrupt == _corrupt(fields)
     assert len(got) == n_data
+
+
+def test_landed_names_keep_spaces_and_plus_signs(spark, tmp_path):
+    root = tmp_path / "landing"
+    (root / "A B").mkdir(parents=True)
+    (root / "A B" / "x+y %1.csv").write_text("time,pid,x,y,z\n1,a,1,2,2\n", encoding="utf-8")
+    got = sorted(tuple(r) for r in read_files_as_lines(spark, str(root)).collect())
+    assert got == [("A B/x+y %1.csv", 1, "time,pid,x,y,z"), ("A B/x+y %1.csv", 2, "1,a,1,2,2")]

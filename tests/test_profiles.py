@@ -175,3 +175,22 @@ def test_unparseable_magnitudes_found(spark, tmp_path):
     ).write.parquet(str(tmp_path / "sink_log.parquet"))
     got = sorted(r.line_no for r in sinks.sink_unparseable_magnitudes(spark, str(tmp_path)).collect())
     assert got == [3, 4]
+
+
+def test_sliding_windows_equal_spark_window_expansion(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tremor.functions.readings import finite_or_null, magnitude, ms_to_timestamp, time_ms
+    from tremor.sources.tables import readings
+
+    timed = (
+        readings(spark, sf_dir)
+        .select("pid", time_ms("time").alias("t"), finite_or_null(magnitude()).alias("m"))
+        .where("pid IS NOT NULL AND t IS NOT NULL")
+    )
+    direct = timed.groupBy("pid", F.window(ms_to_timestamp("t"), "5 minutes", "1 minute").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("m").alias("n_mag"), F.avg("m").alias("mean_mag")
+    ).select("pid", F.col("w.start").alias("window_start"), "n", "n_mag", "mean_mag")
+    from conftest import normalized
+
+    assert normalized(mag.sliding_window_magnitude(spark, sf_dir).collect()) == normalized(direct.collect())

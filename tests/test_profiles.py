@@ -194,3 +194,18 @@ def test_sliding_windows_equal_spark_window_expansion(spark, sf_dir):
     from conftest import normalized
 
     assert normalized(mag.sliding_window_magnitude(spark, sf_dir).collect()) == normalized(direct.collect())
+
+
+def test_median_equals_spark_percentile_disc(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tremor.functions.readings import finite_or_null, magnitude
+    from tremor.sources.tables import readings
+
+    mags = readings(spark, sf_dir).where("pid IS NOT NULL").select("pid", finite_or_null(magnitude()).alias("m"))
+    want = {
+        r.pid: r.med
+        for r in mags.groupBy("pid").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY m)").alias("med")).collect()
+    }
+    got = {r.pid: r.median_mag for r in mag.magnitude_median_per_key(spark, sf_dir).collect()}
+    assert got == want

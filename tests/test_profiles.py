@@ -209,3 +209,21 @@ def test_median_equals_spark_percentile_disc(spark, sf_dir):
     }
     got = {r.pid: r.median_mag for r in mag.magnitude_median_per_key(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_minutes_equal_spark_tumbling_windows(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from conftest import normalized
+    from tremor.functions.readings import finite_or_null, magnitude, ms_to_timestamp, time_ms
+    from tremor.sources.tables import readings
+
+    timed = (
+        readings(spark, sf_dir)
+        .select("pid", time_ms("time").alias("t"), finite_or_null(magnitude()).alias("m"))
+        .where("pid IS NOT NULL AND t IS NOT NULL")
+    )
+    direct = timed.groupBy("pid", F.window(ms_to_timestamp("t"), "1 minute").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("m").alias("n_mag"), F.avg("m").alias("mean_mag")
+    ).select("pid", F.col("w.start").alias("minute_start"), "n", "n_mag", "mean_mag")
+    assert normalized(mag.minute_magnitude(spark, sf_dir).collect()) == normalized(direct.collect())

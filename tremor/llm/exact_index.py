@@ -22,6 +22,11 @@ from tremor.sources.workspace import fresh_dir
 MOST_BITS = 16
 
 
+def normalised_sha256(text: str | Column) -> Column:
+    """SHA-256, in lower-case hex, of the text with every run of white space as one space."""
+    return F.sha2(plain_spaces(text), 256)
+
+
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = docs.select(F.col(id_col).alias("id"), plain_spaces(F.col(text_col)).alias("text"))
     return text.withColumn("hash", F.xxhash64("text"))

@@ -52,6 +52,8 @@ def directory(counts: dict[int, int], capacity: int) -> tuple[int, list[int]]:
         below = levels[-1]
         levels.append([below[i] + below[i + 1] for i in range(0, len(below), 2)])
     levels.reverse()
+    if levels[0][0] <= capacity:
+        return 1, [0, 0]
     bits, owner = 0, [(0, 0)]
     while bits < MOST_BITS and any(depth == bits and levels[depth][p] > capacity for depth, p in owner):
         bits += 1
@@ -64,7 +66,7 @@ def directory(counts: dict[int, int], capacity: int) -> tuple[int, list[int]]:
 
 
 def write_index(
-    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000
+    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 50_000
 ) -> DataFrame:
     """Write the index of all texts of ``docs`` below ``folder``, which must not exist, and return its entries.
 

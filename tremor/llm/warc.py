@@ -244,9 +244,10 @@ def archives_of_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+# ``payload_digest`` is a function to be registered: SHA-1 in upper-case base32.
 RECORDS_SQL = """
 WITH p AS (SELECT page_id, encode(coalesce(html, '')) AS b FROM pages)
-SELECT page_id, octet_length(b) AS payload_bytes, sha1(b) AS payload_sha1,
+SELECT page_id, octet_length(b) AS payload_bytes, payload_digest(b) AS payload_digest,
        CASE WHEN page_id < max(page_id) OVER w THEN 'revisit' ELSE 'response' END AS record_type,
        CASE WHEN page_id < max(page_id) OVER w THEN max(page_id) OVER w END AS refers_to
 FROM p WINDOW w AS (PARTITION BY b)

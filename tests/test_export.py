@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparison import assert_same
 from tremor.plans import export, landing, magnitude as mag
 from tremor.plans.clusters import magnitude_level_clusters
 from tremor.sources.tables import readings
@@ -90,10 +90,11 @@ def test_corrupt_lines_match_python_csv(spark, sf_dir, duck):
 
 def test_level_clusters_cover_every_timed_minute(spark, sf_dir):
     got = magnitude_level_clusters(spark, sf_dir)
-    assert got.columns == ["pid", "minute_start", "n", "mean_mag", "sd_mag", "level"]
-    levels = got.groupBy("level").agg(F.avg("mean_mag").alias("m")).orderBy("level").collect()
+    assert got.columns == ["pid", "minute_start", "n", "median_mag", "iqr_mag", "level"]
+    levels = got.groupBy("level").agg(F.avg("median_mag").alias("m"), F.count("*").alias("n")).orderBy("level").collect()
     assert [r.level for r in levels] == [0, 1, 2]
     assert [r.m for r in levels] == sorted(r.m for r in levels)
+    assert min(r.n for r in levels) >= 0.02 * sum(r.n for r in levels)
     minutes = mag.minute_magnitude(spark, sf_dir).where("n_mag > 0")
     assert got.count() == minutes.count()
 

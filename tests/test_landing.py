@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 """Landed-file reports and typed parsing, checked line by line against Python's csv module."""
 
 import csv
@@ -6,7 +7,8 @@ import os
 import re
 import struct
 
-from conftest import duck_for
+from comparison import duck_for
+from tremor.functions.lines import raw_fields, unquoted
 from tremor.plans import ingest, landing
 from tremor.streaming.sources import read_files_as_lines
 
@@ -103,3 +105,17 @@ def test_landed_names_keep_spaces_and_plus_signs(spark, tmp_path):
     (root / "A B" / "x+y %1.csv").write_text("time,pid,x,y,z\n1,a,1,2,2\n", encoding="utf-8")
     got = sorted(tuple(r) for r in read_files_as_lines(spark, str(root)).collect())
     assert got == [("A B/x+y %1.csv", 1, "time,pid,x,y,z"), ("A B/x+y %1.csv", 2, "1,a,1,2,2")]
+
+
+def test_only_a_quote_that_opens_a_field_quotes_it(spark):
+    """Lines made up for the test, with quotes in odd places."""
+    cases = {
+        '1,a"b,3,4,12': ["1", 'a"b', "3", "4", "12"],
+        '1,"a,b",3,4,12': ["1", "a,b", "3", "4", "12"],
+        '1,"a""b",3,4,12': ["1", 'a"b', "3", "4", "12"],
+        ',"",3,,': ["", "", "3", "", ""],
+        '"': ['"'],
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = df.select("line", F.transform(raw_fields("line"), unquoted).alias("f")).collect()
+    assert {r.line: r.f for r in got} == cases

@@ -3,7 +3,7 @@ import unicodedata
 
 import pytest
 
-from conftest import assert_same
+from comparison import assert_same
 from tremor.functions.readings import magnitude
 from tremor.plans import magnitude as mag
 from tremor.plans import quality, registry, sinks
@@ -191,7 +191,7 @@ def test_sliding_windows_equal_spark_window_expansion(spark, sf_dir):
     direct = timed.groupBy("pid", F.window(ms_to_timestamp("t"), "5 minutes", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.count("m").alias("n_mag"), F.avg("m").alias("mean_mag")
     ).select("pid", F.col("w.start").alias("window_start"), "n", "n_mag", "mean_mag")
-    from conftest import normalized
+    from comparison import normalized
 
     assert normalized(mag.sliding_window_magnitude(spark, sf_dir).collect()) == normalized(direct.collect())
 
@@ -214,7 +214,7 @@ def test_median_equals_spark_percentile_disc(spark, sf_dir):
 def test_minutes_equal_spark_tumbling_windows(spark, sf_dir):
     from pyspark.sql import functions as F
 
-    from conftest import normalized
+    from comparison import normalized
     from tremor.functions.readings import finite_or_null, magnitude, ms_to_timestamp, time_ms
     from tremor.sources.tables import readings
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparison import assert_same
 from tremor.operators.chunks import with_chunks
 from tremor.operators.ordered import nth_smallest, value_histogram, with_position, with_prior_max
 from tremor.plans import series

@@ -4,7 +4,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparison import assert_same
+from tremor.functions.readings import time_ms
 from tremor.plans import magnitude as mag
 from tremor.plans import quality, series, streams
 from tremor.sources.tables import readings
@@ -81,13 +82,57 @@ def test_stream_minute_magnitude(spark, sf_dir, duck):
     assert_same(streams.stream_minute_magnitude(spark, sf_dir), duck, mag.MINUTE_MAGNITUDE_SQL)
 
 
-def test_stream_minute_watermarked_never_exceeds_batch(spark, sf_dir):
-    got = streams.stream_minute_magnitude_watermarked(spark, sf_dir)
+def test_stream_minute_watermarked_drops_only_late_readings(spark, sf_dir, duck):
+    """Missing are only minutes still open at the end and readings whose minute was over ten minutes before."""
+    got = streams.stream_minute_magnitude_watermarked(spark, sf_dir, batches=4)
     assert got.columns == ["pid", "minute_start", "n", "n_mag", "mean_mag"]
-    batch = mag.minute_magnitude(spark, sf_dir).select("pid", "minute_start", F.col("n").alias("bn"))
-    joined = got.join(batch, ["pid", "minute_start"], "left")
-    assert joined.where(F.col("bn").isNull() | (F.col("n") > F.col("bn"))).count() == 0
-    assert got.count() > 0
+    rows = (
+        readings(spark, sf_dir)
+        .select("seq", "pid", time_ms("time").alias("t"))
+        .where("pid is not null and t is not null")
+        .toPandas()
+    )
+    first, last = duck.sql("SELECT min(seq), max(seq) FROM accel_readings").fetchall()[0]
+    rows["batch"] = (rows.seq - first) // ((last - first) // 4 + 1)
+    latest = rows.groupby("batch").t.max().reindex(range(4)).cummax().ffill()
+    ends = (rows.t // 60_000 + 1) * 60_000
+    before = rows.batch.map(lambda b: latest[b - 1] if b else 0) - 600_000
+    in_time = rows[(ends > before) & (ends <= latest[3] - 600_000)]
+    want = in_time.groupby(["pid", in_time.t // 60_000]).size()
+    found = got.toPandas()
+    assert found.n.sum() == want.sum()
+    assert len(found) == len(want)
+
+
+def test_old_files_are_taken_and_taken_names_add_nothing(spark, tmp_path):
+    """A new file may be weeks older than the newest; a name that lands again weeks later is not read again."""
+    src, day = str(tmp_path / "src"), 86_400
+
+    def land(name, age_days, value):
+        _write(src, name, ["time,pid,x,y,z", f"{value},AA0001,1,2,3"])
+        at = 1_700_000_000 - age_days * day
+        os.utime(os.path.join(src, name), (at, at))
+
+    def taken():
+        query = (
+            stream_csv(spark, src)
+            .writeStream.format("parquet")
+            .option("path", str(tmp_path / "out"))
+            .option("checkpointLocation", str(tmp_path / "ckpt"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        return sorted(r.time for r in spark.read.parquet(str(tmp_path / "out")).collect())
+
+    land("a.csv", 40, 1)
+    land("b.csv", 20, 2)
+    assert taken() == ["1", "2"]
+    land("c.csv", 0, 3)
+    assert taken() == ["1", "2", "3"]
+    land("old.csv", 60, 4)
+    land("a.csv", 0, 5)
+    assert taken() == ["1", "2", "3", "4"]
 
 
 def test_stream_dedup(spark, sf_dir, duck):

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tremor.functions.readings import HEADER_LINE
 
-# A comma outside double quotes: the rest of the line holds an even number of quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it. Only a quote right after the comma opens a
+# quoted field, and only one right before the next comma closes it.
+QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 # A number: decimal or scientific notation with an optional ASCII sign, or NaN
 # and Infinity (with an optional sign).
@@ -44,17 +45,17 @@ def is_data(line: str | Column) -> Column:
 def raw_fields(line: str | Column) -> Column:
     """The line's fields as written, quotes included, split at commas outside quotes.
 
-    The quote-aware pattern looks ahead to the end of the line at every
-    comma, so it is used only for the (rare) lines that hold a quote.
+    The quote-aware pattern is used only for the (rare) lines that hold a
+    quote. A quote inside an unquoted field is part of its text.
     """
     c = _col(line)
-    return F.when(c.contains('"'), F.split(c, FIELD_SEPARATOR, -1)).otherwise(F.split(c, ",", -1))
+    return F.when(c.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(QUOTED_FIELD), 1)).otherwise(F.split(c, ",", -1))
 
 
 def unquoted(field: Column) -> Column:
     """A field's text: surrounding double quotes removed and doubled quotes undone."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), '"$', "")
+    inner = F.regexp_replace(field, r'^"|"\z', "")
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

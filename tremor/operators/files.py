@@ -46,10 +46,10 @@ def write_routed(
 ) -> None:
     """Write each key's rows to its own ``route=<key>`` folder in one pass.
 
-    By default there is no shuffle: every input task writes the routes it
-    holds, so a key with a third of all rows is still written by many
-    tasks. With many keys and many input tasks that makes many small files;
-    ``files_per_route`` instead shuffles rows by (route, a hash of the row
+    By default rows are rebalanced by route: adaptive execution puts small
+    routes together in one task and splits large ones over several, so a
+    small key gets one file and a key with a third of all rows is still
+    written by many tasks. ``files_per_route`` instead shuffles rows by (route, a hash of the row
     modulo ``files_per_route``), so each route gets at most that many files
     and a large route is still written by that many tasks. With
     ``replace=True`` the write overwrites only the routes present in ``df``
@@ -59,6 +59,8 @@ def write_routed(
     if files_per_route:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_route))
         out = out.repartition(ROUTE, spread)
+    else:
+        out = out.hint("rebalance", ROUTE)
     writer = out.write.mode("overwrite" if replace else mode).partitionBy(ROUTE)
     if replace:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -147,10 +149,9 @@ def compact(
 ) -> None:
     """Rewrite ``df`` as ``files`` headerless CSV files at a new ``path``.
 
-    Without an order, rows are shuffled into ``files`` partitions so the
-    work before the write stays parallel. With an order, Spark sorts in
-    parallel by range and the sorted ranges are concatenated, so the files
-    list rows in that order. ``sources`` are refused as targets (and any
+    Rows are shuffled into ``files`` partitions, so the work before the
+    write stays parallel. With an order, each file holds one range of it and
+    lists its rows in order, and the files follow each other. ``sources`` are refused as targets (and any
     folder inside them), so a sink is never compacted in place.
     ``columns`` selects what is written; the order may use other columns.
     """
@@ -160,7 +161,8 @@ def compact(
         fs.check_disjoint(df.sparkSession, target=path, **{f"source{i}": s for i, s in enumerate(sources)})
     cols = list(columns or df.columns)
     if order:
-        out = df.orderBy(*order).select(*cols).coalesce(files)
+        parts = df.repartition(1) if files == 1 else df.repartitionByRange(files, *order)
+        out = parts.sortWithinPartitions(*order).select(*cols)
     else:
         out = df.select(*cols).repartition(files)
     _csv_writer(out, header, mode).csv(path)

@@ -231,29 +231,44 @@ def stream_minute_magnitude(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_minute_magnitude_watermarked(
-    spark: SparkSession, folder: str, watermark: str = "10 minutes", files_per_batch: int = 64
+    spark: SparkSession, folder: str, watermark: str = "10 minutes", batches: int = 4
 ) -> DataFrame:
-    """Per pid and minute, counts and mean magnitude emitted once final: the chunk files arrive a
-    few per micro-batch, and rows older than the watermark behind the latest time are dropped."""
+    """Per pid and minute, counts and mean magnitude emitted once final.
+
+    Readings arrive in the order of the export, in ``batches`` successive
+    parts that are each taken as one micro-batch. A reading whose minute was
+    over by more than the watermark before its batch began is dropped, and
+    minutes that the watermark has not passed at the end are not emitted.
+    """
     work = fresh_dir(spark, "stream-minute-final")
-    write_chunk_files(readings(spark, folder), f"{work}/chunks")
+    table = readings(spark, folder)
+    first, last = table.agg(F.min("seq"), F.max("seq")).first()
+    first, last = first or 0, last or 0
+    width = (last - first) // batches + 1
+    for start in range(first, last + 1, width):
+        part = table.where(F.col("seq").between(start, start + width - 1))
+        part.write.mode("append").parquet(f"{work}/landed/accel_readings.parquet")
+        agg = _final_minutes(stream_table(spark, f"{work}/landed", READINGS), watermark)
+        drain([start_sink(agg, f"{work}/sink", f"{work}/checkpoint", fmt="parquet")])
+    return read_sink(
+        spark,
+        f"{work}/sink",
+        "pid STRING, minute_start TIMESTAMP, n BIGINT, n_mag BIGINT, mean_mag DOUBLE",
+        fmt="parquet",
+    )
+
+
+def _final_minutes(stream: DataFrame, watermark: str) -> DataFrame:
     timed = (
-        stream_csv(spark, f"{work}/chunks", max_files=files_per_batch)
+        stream
         .select("pid", time_ms("time").alias("t"), magnitude().alias("mag"))
         .where(F.col("pid").isNotNull() & F.col("t").isNotNull())
         .withColumn("event_time", ms_to_timestamp("t"))
         .withWatermark("event_time", watermark)
     )
-    agg = _minute_aggregate(timed, ["pid", F.window("event_time", "1 minute").alias("w")]).select(
+    return _minute_aggregate(timed, ["pid", F.window("event_time", "1 minute").alias("w")]).select(
         "pid", F.col("w.start").alias("minute_start"), "n", "n_mag", "mean_mag"
     )
-    drain([start_sink(agg, f"{work}/sink", f"{work}/checkpoint", fmt="parquet")])
-    return read_sink(
-        spark,
-        f"{work}/sink",
-        "pid STRING, minute_start TIMESTAMP, n BIGINT, n_mag BIGINT, mean_mag DOUBLE",
-        fmt="parquet",
-    )
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:

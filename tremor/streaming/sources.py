@@ -4,6 +4,11 @@ A file stream source takes every new file in a folder once, remembering
 each path in its checkpoint, so a file that lands again under a name
 already taken adds nothing. A missing source folder is an error, not an
 empty stream.
+
+Spark's own default forgets files, and passes over new ones, that are more
+than a week older than the newest. The sources here keep every name unless
+``max_file_age`` says otherwise; Spark holds the list in the memory of its
+driver, so set an age where files never land late and number many millions.
 """
 
 from __future__ import annotations
@@ -16,6 +21,10 @@ from tremor.sources import fs
 from tremor.sources.csv import LOSSLESS
 
 
+# Longer than any folder is in use.
+ANY_AGE = "36500d"
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not fs.exists(spark, path):
         raise FileNotFoundError(f"[PATH_NOT_FOUND] source folder does not exist: {path}")
@@ -28,6 +37,7 @@ def stream_csv(
     header: bool = True,
     max_files: int | None = None,
     recursive: bool = True,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """CSV files of a folder (and, by default, its subfolders) as a stream bound to ``schema``.
 
@@ -38,6 +48,7 @@ def stream_csv(
         spark.readStream.options(**LOSSLESS)
         .option("header", str(header).lower())
         .option("mode", "PERMISSIVE")
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", str(recursive).lower())
     )
     if max_files:
@@ -49,11 +60,11 @@ def relative_name(path_col: F.Column, root_path: str) -> F.Column:
     """A file's path (a URI, as in ``_metadata.file_path``) relative to the folder ``root_path``."""
     path = F.url_decode(F.replace(F.parse_url(path_col, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     prefix = root_path.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
 def stream_files_as_lines(
-    spark: SparkSession, path: str, max_files: int | None = None
+    spark: SparkSession, path: str, max_files: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """Each line of each new file in ``path`` (recursively): file_name, line_no (from 1), line.
 
@@ -62,7 +73,7 @@ def stream_files_as_lines(
     strains one task.
     """
     _require(spark, path)
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.text(path, wholetext=True).select(
@@ -92,7 +103,7 @@ def read_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """A Parquet table of ``folder`` as a stream: its files are taken as they appear.
 
@@ -101,7 +112,7 @@ def stream_table(
     path = f"{folder.rstrip('/')}/{name}.parquet"
     _require(spark, path)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.is_dir(spark, path):

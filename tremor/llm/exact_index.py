@@ -99,14 +99,19 @@ def write_index(
         .write.partitionBy("bucket")
         .parquet(f"{folder}/buckets")
     )
-    return spark.read.parquet(f"{folder}/buckets").drop("bucket")
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of an index, of which there may be none."""
+    schema = spark.read.parquet(f"{folder}/entries").schema.add("chain", "int").add("bucket", "int")
+    return spark.read.schema(schema).parquet(f"{folder}/buckets").drop("bucket")
 
 
 def look_up(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: id, ``text_sha256`` and the index entry with its text, else nulls."""
     keys = _keyed(docs, id_col, text_col).select("id", "hash", F.sha2("text", 256).alias("text_sha256"))
-    entries = docs.sparkSession.read.parquet(f"{folder}/buckets").drop("bucket")
-    return keys.join(entries, ["hash", "text_sha256"], "left")
+    return keys.join(read_index(docs.sparkSession, folder), ["hash", "text_sha256"], "left")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

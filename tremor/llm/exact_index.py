@@ -104,7 +104,7 @@ def write_index(
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of an index, of which there may be none."""
-    schema = spark.read.parquet(f"{folder}/entries").schema.add("chain", "int").add("bucket", "int")
+    schema = spark.read.parquet(f"{folder}/entries").schema.add("chain", "integer").add("bucket", "integer")
     return spark.read.schema(schema).parquet(f"{folder}/buckets").drop("bucket")
 
 

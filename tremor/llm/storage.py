@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def _at(path: str) -> tuple[fs.FileSystem, str]:
@@ -34,3 +35,12 @@ def existing_file(path: str) -> Iterator[object]:
     system, place = _at(path)
     with system.open_input_file(place) as f:
         yield f
+
+
+def spread(places: DataFrame, each: int, *by: str) -> DataFrame:
+    """Rows that name parts of files, dealt to tasks of about ``each`` parts.
+
+    Such rows are tiny but stand for much data. With a stated number of
+    partitions, adaptive execution doesn't put them together in one task.
+    """
+    return places.repartition(places.count() // each + 1, *by)

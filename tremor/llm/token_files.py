@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tremor.llm.encoding import Encoder, default_tokenizer, tokenizer_json
 from tremor.llm.running import with_running_total
-from tremor.llm.storage import existing_file, new_file
+from tremor.llm.storage import existing_file, new_file, spread
 from tremor.sources.tables import load_table
 from tremor.sources.workspace import fresh_dir, materialize
 
@@ -174,7 +174,7 @@ def read_tokens(frames: DataFrame) -> DataFrame:
                         starts = start + np.cumsum(lengths) - lengths
                         yield pd.DataFrame({"id": ids, "start": starts, "n_tokens": lengths, "ids_crc32": sums})
 
-    read_back = frames.repartition("path", "frame").mapInPandas(read, "id long, start long, n_tokens long, ids_crc32 long")
+    read_back = spread(frames, 16, "path", "frame").mapInPandas(read, "id long, start long, n_tokens long, ids_crc32 long")
     return read_back.withColumn("id", F.when(F.col("id") != NO_ID, F.col("id")))
 
 

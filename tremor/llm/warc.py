@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.llm.storage import existing_file, new_file
+from tremor.llm.storage import existing_file, new_file, spread
 from tremor.llm.texts import byte_length
 from tremor.sources.tables import load_table
 from tremor.sources.workspace import fresh_dir, materialize
@@ -160,7 +160,7 @@ def record_starts(files: DataFrame) -> DataFrame:
         .select("path", "start", F.least("bytes", F.col("start") + RANGE_BYTES).alias("end"))
     )
     found = materialize(
-        ranges.repartition("path", "start").mapInPandas(_candidates, "path string, at long, beyond long")
+        spread(ranges, 2, "path", "start").mapInPandas(_candidates, "path string, at long, beyond long")
     )
     jumps = found.where("beyond is not null").select("path", "at", "beyond")
     reached = files.select("path", F.lit(0).cast("long").alias("at"))
@@ -235,7 +235,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     schema = (
         "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload string"
     )
-    return record_starts(files).repartition("path", "start").mapInPandas(read, schema)
+    return spread(materialize(record_starts(files)), 2, "path", "start").mapInPandas(read, schema)
 
 
 def archives_of_table(spark: SparkSession, folder: str) -> DataFrame:

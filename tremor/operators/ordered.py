@@ -188,54 +188,41 @@ def gap_sessions(
 
     Returns one row per session: key, session_no (from 0 in time order),
     start and end (first and last ``t``) and n rows. Rows with equal ``t``
-    collapse to one (t, multiplicity) row first; the rest is computed per
-    (key, ``t`` bucket), with the last time of the previous bucket and the
-    number of sessions started before each bucket carried in from a small
-    per-bucket table. With ``value``, each session also gets n_value, the
-    count of its finite values, and their mean_value and max_value.
+    collapse to one row first. Each (key, ``t`` bucket) is then reduced to the
+    sessions within it, and only those are put in order over a whole key,
+    where sessions that go on in the next bucket become one. With ``value``,
+    each session also gets n_value, the count of its finite values, and their
+    mean_value and max_value.
     """
     keys = _keys(key)
+    values = {"__c": F.sum}
     aggs = [F.count(F.lit(1)).alias("__c")]
     if value:
         fin = finite_or_null(value)
         aggs += [F.count(fin).alias("__vn"), F.sum(fin).alias("__vs"), F.max(fin).alias("__vx")]
-    dist = df.groupBy(*keys, t).agg(*aggs).withColumn(_B, bucket_of(t, width))
-    w = Window.partitionBy(*keys, _B).orderBy(t)
-    # Read by two branches (the per-bucket table and the final numbering), so
-    # computed once; the checkpoint keeps its (key, bucket) partitioning.
-    within = materialize(
-        dist.withColumn("__prev", F.lag(t).over(w)).withColumn("__brk", F.col(t) - F.col("__prev") > gap)
+        values |= {"__vn": F.sum, "__vs": F.sum, "__vx": F.max}
+    merged = [f(c).alias(c) for c, f in values.items()]
+
+    def numbered(rows: DataFrame, within: list[str], first: str, last: str) -> DataFrame:
+        w = Window.partitionBy(*within).orderBy(first)
+        begins = F.coalesce(F.col(first) - F.lag(last).over(w) > gap, F.lit(True))
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("__begins", begins.cast("bigint")).withColumn("session_no", F.sum("__begins").over(upto) - 1)
+
+    times = df.groupBy(*keys, t).agg(*aggs).withColumn(_B, bucket_of(t, width))
+    parts = (
+        numbered(times, [*keys, _B], t, t)
+        .groupBy(*keys, _B, "session_no")
+        .agg(F.min(t).alias("__from"), F.max(t).alias("__to"), *merged)
+        .drop("session_no")
     )
-    per_bucket = within.groupBy(*keys, _B).agg(
-        F.min(t).alias("__bmin"),
-        F.max(t).alias("__bmax"),
-        F.count(F.when(F.col("__brk"), 1)).alias("__inner"),
+    sessions = (
+        numbered(parts, keys, "__from", "__to")
+        .groupBy(*keys, "session_no")
+        .agg(F.min("__from").alias("start"), F.max("__to").alias("end"), *merged)
     )
-    wb = Window.partitionBy(*keys).orderBy(_B)
-    first_start = F.lag("__bmax").over(wb).isNull() | (F.col("__bmin") - F.lag("__bmax").over(wb) > gap)
-    buckets = per_bucket.withColumn("__first", first_start).withColumn(
-        "__starts", F.col("__inner") + F.when(F.col("__first"), 1).otherwise(0)
-    )
-    buckets = buckets.withColumn(
-        "__soff",
-        F.coalesce(F.sum("__starts").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    flagged = within.join(buckets.select(*keys, _B, "__first", "__soff"), [*keys, _B]).withColumn(
-        "__start", F.when(F.col("__prev").isNull(), F.col("__first")).otherwise(F.col("__brk")).cast("int")
-    )
-    numbered = flagged.withColumn(
-        "session_no",
-        (
-            F.col("__soff")
-            + F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            - 1
-        ).cast("bigint"),
-    )
-    out = [F.min(t).alias("start"), F.max(t).alias("end"), F.sum("__c").alias("n")]
+    out = [*keys, "session_no", "start", "end", F.col("__c").alias("n")]
     if value:
-        out += [
-            F.sum("__vn").alias("n_value"),
-            (F.sum("__vs") / F.when(F.sum("__vn") > 0, F.sum("__vn"))).alias("mean_value"),
-            F.max("__vx").alias("max_value"),
-        ]
-    return numbered.groupBy(*keys, "session_no").agg(*out)
+        mean = F.col("__vs") / F.when(F.col("__vn") > 0, F.col("__vn"))
+        out += [F.col("__vn").alias("n_value"), mean.alias("mean_value"), F.col("__vx").alias("max_value")]
+    return sessions.select(*out)

@@ -11,29 +11,29 @@ line by position to the declared schema (time, pid, x, y, z), and writes:
 
 Both sinks are checkpointed CSV file sinks, so a restart resumes where the
 last run stopped and a file name already taken is never read again.
+``export_landing`` then merges the data sink into one file per participant
+folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremor.functions.readings import magnitude
 from tremor.plans.landing import parsed_lines
 from tremor.sources import fs
+from tremor.sources.csv import LOSSLESS, read_csv
 from tremor.streaming.runs import drain
 from tremor.streaming.sinks import read_sink, start_sink
 from tremor.streaming.sources import read_files_as_lines, stream_files_as_lines
 
 LANDED_SCHEMA = "file_name STRING, line_no INT, time STRING, pid STRING, mag DOUBLE"
 QUARANTINE_SCHEMA = "file_name STRING, line_no INT, line STRING"
+EXPORT_SCHEMA = "time STRING, pid STRING, mag DOUBLE, folder STRING"
 TYPED_SCHEMA = "file_name STRING, line_no INT, time STRING, pid STRING, x FLOAT, y FLOAT, z FLOAT"
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines bound to the declared schema, with their corrupt flag (batch or stream)."""
-    return parsed_lines(lines)
-
-
 def ingest_landing(
     spark: SparkSession,
     landing: str,
@@ -48,7 +48,7 @@ def ingest_landing(
     to them.
     """
     fs.check_disjoint(spark, landing=landing, sink=sink, quarantine=quarantine, checkpoints=checkpoints)
-    parsed = typed_lines(stream_files_as_lines(spark, landing, max_files))
+    parsed = parsed_lines(stream_files_as_lines(spark, landing, max_files))
     data = parsed.select("file_name", "line_no", "time", "pid", magnitude().alias("mag"))
     bad = parsed.where("corrupt").select("file_name", "line_no", "line")
     drain(
@@ -67,12 +67,46 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return read_sink(spark, quarantine, QUARANTINE_SCHEMA)
 
 
+def export_landing(
+    spark: SparkSession, landing: str, checkpoints: str, sink: str, quarantine: str, export: str
+) -> None:
+    """Take what has landed since the last run, then export everything taken so far.
+
+    The export has one headerless CSV file (time, pid, mag) for each first-level
+    folder of the landing folder, below ``folder=<name>``, its lines in order
+    of file names and lines. ``export`` must not exist; that is checked before
+    any file is taken.
+    """
+    fs.check_disjoint(
+        spark, landing=landing, checkpoints=checkpoints, sink=sink, quarantine=quarantine, export=export
+    )
+    if fs.exists(spark, export):
+        raise FileExistsError(f"[PATH_ALREADY_EXISTS] export folder exists: {export}")
+    ingest_landing(spark, landing, sink, quarantine, checkpoints)
+    (
+        read_landed(spark, sink)
+        .withColumn("folder", F.substring_index("file_name", "/", 1))
+        .repartition("folder")
+        .sortWithinPartitions("folder", "file_name", "line_no")
+        .select("time", "pid", "mag", "folder")
+        .write.partitionBy("folder")
+        .options(**LOSSLESS)
+        .option("header", "false")
+        .csv(export)
+    )
+
+
+def read_landing_export(spark: SparkSession, export: str) -> DataFrame:
+    """folder, time, pid and mag of every exported line."""
+    return read_csv(spark, export, EXPORT_SCHEMA, header=False).select("folder", "time", "pid", "mag")
+
+
 def stream_typed_landing(
     spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """The landing folder as a stream of typed rows, drained into a Parquet sink and read back."""
     fs.check_disjoint(spark, landing=landing, sink=sink, checkpoint=checkpoint)
-    rows = typed_lines(stream_files_as_lines(spark, landing, max_files)).select(
+    rows = parsed_lines(stream_files_as_lines(spark, landing, max_files)).select(
         "file_name", "line_no", "time", "pid", "x", "y", "z"
     )
     drain([start_sink(rows, sink, checkpoint, fmt="parquet")])
@@ -81,6 +115,6 @@ def stream_typed_landing(
 
 def read_typed_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Batch load of the landed files: typed data lines with their corrupt flag."""
-    return typed_lines(read_files_as_lines(spark, landing)).select(
+    return parsed_lines(read_files_as_lines(spark, landing)).select(
         "file_name", "line_no", "time", "pid", "x", "y", "z", "corrupt"
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremor.functions.readings import is_finite, magnitude, time_ms
@@ -131,6 +131,29 @@ FROM n GROUP BY pid, session_no
 """
 
 
+def wear_time_per_key(spark: SparkSession, folder: str, gap_ms: int = 60_000) -> DataFrame:
+    """Per pid: its wear sessions, the minutes they cover and the longest gap between two (null for one session)."""
+    before = F.lag("end_ms").over(Window.partitionBy("pid").orderBy("session_no"))
+    return (
+        time_gap_sessions(spark, folder, gap_ms)
+        .withColumn("gap", F.col("start_ms") - before)
+        .groupBy("pid")
+        .agg(
+            F.count("*").alias("n_sessions"),
+            (F.sum(F.col("end_ms") - F.col("start_ms")) / 60_000).alias("worn_minutes"),
+            (F.max("gap") / 60_000).alias("longest_gap_minutes"),
+        )
+    )
+
+
+WEAR_TIME_PER_KEY_SQL = f"""
+SELECT pid, count(*) AS n_sessions, sum(end_ms - start_ms) / 60000 AS worn_minutes,
+       max(start_ms - before) / 60000 AS longest_gap_minutes
+FROM (SELECT *, lag(end_ms) OVER (PARTITION BY pid ORDER BY session_no) AS before FROM ({TIME_GAP_SESSIONS_SQL}))
+GROUP BY pid
+"""
+
+
 # An id as registered: two ASCII capital letters, then four ASCII digits.
 PID_FORM = r"^[A-Z]{2}[0-9]{4}\z"
 

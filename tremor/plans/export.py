@@ -24,11 +24,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.functions.readings import READING_SCHEMA, magnitude
 from tremor.operators.chunks import DEFAULT_SIZE, chunk_counts, with_chunks
 from tremor.operators.files import ROUTE, compact, write_chunks, write_header_only_chunks
 from tremor.plans.streams import CHUNK_COLUMNS, MAG_SCHEMA, magnitude_rows, route_path
 from tremor.sources import fs
-from tremor.sources.csv import LOSSLESS, read_csv
+from tremor.sources.csv import LOSSLESS, read_csv, with_file_order
 from tremor.sources.tables import readings
 from tremor.sources.workspace import fresh_dir, materialize
 from tremor.streaming.runs import drain
@@ -96,6 +97,7 @@ def export_magnitudes(
         checkpoints=folders.checkpoints,
         exports=folders.exports,
     )
+    fs.require_new(spark, folders.exports)
     keys = list(dict.fromkeys(keys))
     chunked = with_chunks(df, "pid", "seq", size, keys=keys, **POLICIES[policy])
     counts = kept_counts(df, keys, size, policy)
@@ -128,6 +130,44 @@ def export_magnitudes(
     return out
 
 
+def export_raw_csv(
+    spark: SparkSession,
+    raw: str,
+    folders: ExportFolders,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    size: int = DEFAULT_SIZE,
+) -> DataFrame:
+    """Run the export for ``keys`` from a raw CSV file, or a folder of its parts, without a position column.
+
+    A line's position among its key's lines (``pos``) travels with it through
+    chunk files, stream and sink, so that each exported file (time, pid, mag)
+    lists its lines in the raw file's order. Returns pid, pos, time and mag,
+    read back from these files. A key without lines gets no file. The export
+    folder must not exist yet.
+    """
+    fs.check_disjoint(
+        spark, raw=raw, chunks=folders.chunks, sinks=folders.sinks, checkpoints=folders.checkpoints, exports=folders.exports
+    )
+    fs.require_new(spark, folders.exports)
+    chunked = with_chunks(with_file_order(read_csv(spark, raw)), "pid", "seq", size, keys=keys)
+    write_chunks(chunked, folders.chunks, ["pos", *CHUNK_COLUMNS])
+    routes = [route_path(spark, folders.chunks, k) for k in dict.fromkeys(keys)]
+    routes = [r for r in routes if fs.exists(spark, r)]
+    queries = []
+    for i, route in enumerate(routes):
+        rows = stream_csv(spark, route, f"pos BIGINT, {READING_SCHEMA}").select("pos", "time", "pid", magnitude().alias("mag"))
+        queries.append(start_sink(rows, f"{folders.sinks}/{i}", f"{folders.checkpoints}/{i}"))
+    drain(queries)
+    out = spark.createDataFrame([], "pid STRING, pos BIGINT, time STRING, mag DOUBLE")
+    for i, _ in enumerate(routes):
+        sink, target = f"{folders.sinks}/{i}", f"{folders.exports}/{i}"
+        committed = read_sink(spark, sink, f"pos BIGINT, {MAG_SCHEMA}")
+        compact(committed, target, order=["pos"], sources=[sink], columns=["time", "pid", "mag"])
+        exported = with_file_order(read_csv(spark, target, MAG_SCHEMA, header=False), "pos")
+        out = out.unionByName(exported)
+    return out
+
+
 def _export_one_stream(spark: SparkSession, folders: ExportFolders) -> DataFrame:
     sink, ckpt = f"{folders.sinks}/all", f"{folders.checkpoints}/all"
     rows = magnitude_rows(stream_csv(spark, folders.chunks)).withColumn(ROUTE, F.col("pid"))

@@ -80,8 +80,7 @@ def export_landing(
     fs.check_disjoint(
         spark, landing=landing, checkpoints=checkpoints, sink=sink, quarantine=quarantine, export=export
     )
-    if fs.exists(spark, export):
-        raise FileExistsError(f"[PATH_ALREADY_EXISTS] export folder exists: {export}")
+    fs.require_new(spark, export)
     ingest_landing(spark, landing, sink, quarantine, checkpoints)
     (
         read_landed(spark, sink)

@@ -6,8 +6,6 @@ the joins involve the (small) set of ids, never the readings themselves.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +48,8 @@ WHERE pid NOT IN (SELECT pid FROM accel_readings WHERE pid IS NOT NULL)
 """
 
 
-def normalize_id(s: str | None) -> str | None:
-    """Canonical form of an id: NFKC, every white-space character removed, upper case."""
-    if s is None:
-        return None
-    return "".join(unicodedata.normalize("NFKC", s).split()).upper()
-
-
 def normalized_id(col: str) -> F.Column:
-    """``normalize_id`` of a string column, as a vectorised (Arrow) UDF; applied to distinct ids only.
+    """Ids in NFKC form, without white space, in upper case: a vectorised (Arrow) UDF, applied to distinct ids only.
 
     The function is built here, not imported by name, so Python workers
     receive its code and need not have this package installed.

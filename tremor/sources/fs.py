@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` exists, before a job spends work on what it can't write."""
+    if exists(spark, path):
+        raise FileExistsError(f"[PATH_ALREADY_EXISTS] already exists: {path}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries in a folder; empty when it does not exist."""
     fs, p = _path(spark, path)

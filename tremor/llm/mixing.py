@@ -4,7 +4,8 @@ A mix gives every document a rate: how often it is taken on average. Of all
 rates that meet a source's targets, entropy balancing picks those closest to
 taking everything once. They have the form exp(a + b * size), where a and b
 solve a small convex problem for each source; Newton steps find them, each
-one aggregate over the documents. Rates then become whole copies.
+one aggregate over the sizes that documents have. Rates then become whole
+copies.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from tremor.sources.workspace import materialize
 TOLERANCE = 1e-6
 MOST_STEPS = 60
 
+# Rows of one source and size are joined with their rate in so many parts.
+PARTS = 32
+
 
 def targets_by_rank(sources: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
     """Add ``number`` and ``target`` to rows of (source, words, documents): a source's rank and share of all words.
@@ -51,8 +55,8 @@ def targets_by_rank(sources: DataFrame, weights: tuple[float, ...], most: float)
 def balanced_rates(sizes: DataFrame, sources: DataFrame, most: float) -> DataFrame:
     """(source, a, b): rates ``min(most, exp(a + b * size / mean size))`` meet the targets of each source.
 
-    ``sizes`` has rows of (source, size), ``sources`` of (source, words,
-    documents, target). A source is to give ``target`` words, from as many
+    ``sizes`` has rows of (source, size, n), where n documents have that size,
+    ``sources`` of (source, words, documents, target). A source is to give ``target`` words, from as many
     documents as its mean size implies, so that neither its long nor its
     short documents are preferred. Sources without a target or without words
     get no row.
@@ -67,8 +71,8 @@ def balanced_rates(sizes: DataFrame, sources: DataFrame, most: float) -> DataFra
         rate = F.exp(F.least(F.col("a") + F.col("b") * F.col("x"), F.lit(30.0)))
         moments = (
             sizes.join(state, "source")
-            .select("source", "a", "b", "wanted", (F.col("size") / F.col("mean")).alias("x"))
-            .withColumn("rate", rate)
+            .select("source", "n", "a", "b", "wanted", (F.col("size") / F.col("mean")).alias("x"))
+            .withColumn("rate", F.col("n") * rate)
             .groupBy("source")
             .agg(*(F.sum(F.col("rate") * F.pow("x", F.lit(k))).alias(f"m{k}") for k in range(3)))
         )
@@ -106,11 +110,15 @@ def _rounded(docs: DataFrame, most: int) -> DataFrame:
     for _ in range(3):
         short = docs.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("short"))
         short = short.where("abs(short) >= 1")
-        able = (F.col("size") > 0) & F.when(F.col("short") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
+        first_of_size = docs.where("size > 0").groupBy("source", "size").agg(
+            F.min(F.when(F.col("copies") < most, F.col("row"))).alias("more"),
+            F.min(F.when(F.col("copies") > 0, F.col("row"))).alias("fewer"),
+        )
         left = F.abs(F.abs("short") - F.col("size"))
         mend = (
-            docs.join(short, "source")
-            .where(able & (left < F.abs("short")))
+            first_of_size.join(short, "source")
+            .withColumn("row", F.when(F.col("short") > 0, F.col("more")).otherwise(F.col("fewer")))
+            .where(F.col("row").isNotNull() & (left < F.abs("short")))
             .groupBy("source")
             .agg(F.min(F.struct(left.alias("left"), "row", F.signum("short").cast("long").alias("change"))).alias("m"))
             .select(F.col("m.row").alias("row"), F.col("m.change").alias("change"))
@@ -146,18 +154,26 @@ def mix(
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    totals = rows.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
+    sizes = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("documents"))
     sources = materialize(targets_by_rank(totals, weights, float(most)))
     names = sources.select(F.col("source").alias("name"), "number")
-    rows = materialize(
-        rows.join(names, F.col("source").eqNullSafe(F.col("name"))).select("row", "id", "size", F.col("number").alias("source"))
+    sizes = materialize(
+        sizes.join(names, F.col("source").eqNullSafe(F.col("name"))).select("name", F.col("number").alias("source"), "size", "n")
     )
     sources = sources.select(F.col("number").alias("source"), "words", "documents", "target")
-    rates = balanced_rates(rows, sources, float(most))
-    of_source = sources.drop("documents").join(rates, "source", "left")
+    rates = balanced_rates(sizes, sources, float(most))
     rate = F.when(F.col("size") > 0, F.least(F.lit(float(most)), F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean"))))
-    rated = rows.join(of_source, "source").select(
-        *rows.columns, "words", "target", F.coalesce(rate, F.lit(0.0)).alias("rate")
+    rated_sizes = (
+        sizes.join(sources.drop("documents"), "source")
+        .join(rates, "source", "left")
+        .withColumn("rate", F.coalesce(rate, F.lit(0.0)))
+        .select("name", F.col("size").alias("of_size"), F.col("source").alias("number"), "words", "target", "rate")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    )
+    same = F.col("source").eqNullSafe(F.col("name")) & (F.col("size") == F.col("of_size"))
+    rated = rows.join(rated_sizes, same & (F.pmod("row", F.lit(PARTS)) == F.col("part"))).select(
+        "row", "id", "size", F.col("number").alias("source"), "words", "target", "rate"
     )
     return _rounded(materialize(rated), most).select(
         F.col("id").alias(id_col),

@@ -310,3 +310,48 @@ def distinct_participants_approx(spark: SparkSession, folder: str, rsd: float =
         .agg(F.approx_count_distinct("pid", rsd).alias("n_pids"))
         .select(ms_to_timestamp("h").alias("hour_start"), "n_pids")
     )
+
+
+def regular_magnitude_series(
+    spark: SparkSession, folder: str, step_ms: int = 10_000, bridge_ms: int = 60_000
+) -> DataFrame:
+    """Mean finite magnitude per pid on one time grid for all, with short gaps bridged by a straight line.
+
+    A slot without readings has n = 0, and a row only if the slots with
+    readings around it start at most ``bridge_ms`` apart. Readings are reduced
+    to slots first, so only slots are put in order over a whole pid.
+    """
+    slots = (
+        readings(spark, folder)
+        .select("pid", F.floor(time_ms("time") / step_ms).alias("slot"), finite_or_null(magnitude()).alias("m"))
+        .where("pid is not null and slot is not null and m is not null")
+        .groupBy("pid", "slot")
+        .agg(F.count("*").alias("found"), F.avg("m").alias("m"))
+    )
+    in_order = Window.partitionBy("pid").orderBy("slot")
+    ahead = F.lead("slot").over(in_order) - F.col("slot")
+    share = F.col("i") / F.col("steps")
+    return (
+        slots.withColumn("steps", F.when(ahead * step_ms <= bridge_ms, ahead).otherwise(F.lit(1)).cast("bigint"))
+        .withColumn("next", F.lead("m").over(in_order))
+        .withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("steps") - 1)))
+        .select(
+            "pid",
+            F.timestamp_millis((F.col("slot") + F.col("i")) * step_ms).alias("slot_start"),
+            F.when(F.col("i") == 0, F.col("found")).otherwise(F.lit(0)).cast("bigint").alias("n"),
+            F.when(F.col("i") == 0, F.col("m")).otherwise(F.col("m") * (1 - share) + F.col("next") * share).alias("mag"),
+        )
+    )
+
+
+REGULAR_MAGNITUDE_SERIES_SQL = f"""
+WITH s AS (
+  SELECT pid, time_ms // 10000 AS slot, count(*) AS n, avg(m) AS m
+  FROM (SELECT pid, {TIME_MS_SQL} AS time_ms, {FMAG_SQL} AS m FROM accel_readings)
+  WHERE pid IS NOT NULL AND time_ms IS NOT NULL AND m IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, lead(slot) OVER w - slot AS ahead, lead(m) OVER w AS m2 FROM s WINDOW w AS (PARTITION BY pid ORDER BY slot)),
+u AS (SELECT *, unnest(range(0, CASE WHEN ahead <= 6 THEN ahead ELSE 1 END)) AS i FROM t)
+SELECT pid, epoch_ms((slot + i) * 10000) AS slot_start, CASE WHEN i = 0 THEN n ELSE 0 END AS n,
+       CASE WHEN i = 0 THEN m ELSE m * (1 - i / ahead) + m2 * (i / ahead) END AS mag
+FROM u
+"""

@@ -44,15 +44,25 @@ def test_look_up_finds_texts_of_another_table(spark):
     assert {r.id: r.keep_id for r in found.collect()} == {9: 1, 10: None}
 
 
-def test_mix_meets_targets(spark):
-    table = mixing.mix_of_table(spark, os.path.join(DATA_ROOT, "sf0.01"))
-    rows = table.toPandas()
+def test_mix_meets_targets_again_and_again(spark, folder):
+    rows = mixing.mix_of_table(spark, folder).toPandas()
     assert (rows.taken <= 3 * rows["size"]).all()
-    per = rows.groupby("target").agg(taken=("taken", "sum"), sizes=("size", "sum"))
-    assert rows.drop_duplicates("target").target.sum() <= rows["size"].sum() * (1 + 1e-9)
-    assert (np.abs(per.taken - per.index * np.round(per.taken / per.index)) <= 0.02 * per.taken).all()
-    again = mixing.mix_of_table(spark, os.path.join(DATA_ROOT, "sf0.01")).toPandas()
-    assert rows.sort_values("doc_id").taken.tolist() == again.sort_values("doc_id").taken.tolist()
+    per = rows.groupby(["source_size", "target"], as_index=False).agg(taken=("taken", "sum"), words=("size", "sum"))
+    assert (per.source_size == per.words).all()
+    assert per.target.sum() == pytest.approx(rows["size"].sum())
+    assert (np.abs(per.taken - per.target) <= 0.02 * per.target).all()
+    again = mixing.mix_of_table(spark, folder).toPandas()
+    assert rows.sort_values(["doc_id", "size", "taken"]).taken.tolist() == again.sort_values(["doc_id", "size", "taken"]).taken.tolist()
+
+
+def test_mix_gives_back_a_document_too_large_for_its_source(spark):
+    sizes = [2900, 700, 600, 500, 300, 200, 100, 90, 80, 30]
+    docs = spark.createDataFrame([(0, 2000.0 - 2900, i, s, int(s == 2900)) for i, s in enumerate(sizes)], "source int, short double, row long, size long, copies long")
+    for _ in range(mixing.EXCHANGES):
+        docs = mixing._exchanged(docs, 3)
+    rows = docs.collect()
+    assert sum(r.copies * r["size"] for r in rows) == 2000 and {r.short for r in rows} == {0.0}
+    assert all(0 <= r.copies <= 3 for r in rows)
 
 
 def test_full_sources_pass_their_excess_on(spark):

@@ -22,6 +22,9 @@ from tremor.sources.workspace import materialize
 TOLERANCE = 1e-6
 MOST_STEPS = 60
 
+# Exchanges between two documents of a source that bring its words closer to the target.
+EXCHANGES = 4
+
 # Rows of one source and size are joined with their rate in so many parts.
 PARTS = 32
 
@@ -93,13 +96,53 @@ def balanced_rates(sizes: DataFrame, sources: DataFrame, most: float) -> DataFra
     return state.select("source", "mean", "a", "b")
 
 
+def _exchanged(docs: DataFrame, most: int) -> DataFrame:
+    """One exchange for each source: give back copies of one document for copies of another, so that ``short`` shrinks.
+
+    ``docs`` has rows of (source, short, size, row, copies). What a source
+    lacks once copies are given back is looked up among the sizes that can be
+    added, in one sorted pass; either half of an exchange may be nothing.
+    """
+
+    def moves(n: Column, asks: bool) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0).cast("long"), n),
+            lambda k: F.struct(
+                (k * F.col("size") + (F.col("short") if asks else F.lit(0.0))).alias("at"),
+                F.lit(asks).alias("asks"),
+                F.col("row").alias("row"),
+                (-k if asks else k).alias("change"),
+            ),
+        )
+
+    both = docs.select("source", "short", F.inline(F.concat(moves(F.col("copies"), True), moves(most - F.col("copies"), False))))
+    upto = Window.partitionBy("source").orderBy("at", "asks", "row", "change")
+    added = F.last(F.when(~F.col("asks"), F.struct("at", "row", "change")), ignorenulls=True).over(upto)
+    left = F.col("at") - F.coalesce("added.at", F.lit(0.0))
+    best = (
+        both.withColumn("added", added)
+        .where("asks")
+        .withColumn("left", left)
+        .where(F.abs("left") < F.abs("short"))
+        .groupBy("source")
+        .agg(F.min(F.struct(F.abs("left").alias("off"), "left", "row", "change", "added")).alias("best"))
+        .select("source", "best.*")
+    )
+    changed = F.when(F.col("row") == F.col("given"), F.col("change")).otherwise(0) + F.when(
+        F.col("row") == F.col("added.row"), F.col("added.change")
+    ).otherwise(0)
+    return docs.join(best.withColumnRenamed("row", "given"), "source", "left").select(
+        "source", F.coalesce("left", "short").alias("short"), "size", "row", (F.col("copies") + changed).alias("copies")
+    )
+
+
 def _rounded(docs: DataFrame, most: int) -> DataFrame:
     """Whole ``copies`` from rates, so that the words of each source stay close to the sum of rate times size.
 
     Documents are passed in order of size and take a copy whenever the rates
     so far add up to another whole number. What a source is still short of
-    or above its target is then mended by one more or one fewer copy of the
-    document whose size comes closest, a few times over.
+    or above its target is then mended by a few exchanges. They choose among
+    two documents of each size, those with the fewest and the most copies.
     """
     size_class = F.floor(8 * F.log2(F.col("size") + 1.0)).cast("long") * 64 + F.pmod(F.xxhash64("id"), F.lit(64))
     # in millionths, so that sums don't depend on the order in which tasks add them up
@@ -107,28 +150,19 @@ def _rounded(docs: DataFrame, most: int) -> DataFrame:
     summed = with_running_total(docs, "source", size_class, ["size", "id"], millionths, "before")
     upto = F.floor((F.col("before") + millionths) / 1e6 + 0.5) - F.floor(F.col("before") / 1e6 + 0.5)
     docs = materialize(summed.withColumn("copies", F.least(upto, F.lit(most)).cast("long")).drop("before", "rate"))
-    for _ in range(3):
-        short = docs.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("short"))
-        short = short.where("abs(short) >= 1")
-        first_of_size = docs.where("size > 0").groupBy("source", "size").agg(
-            F.min(F.when(F.col("copies") < most, F.col("row"))).alias("more"),
-            F.min(F.when(F.col("copies") > 0, F.col("row"))).alias("fewer"),
-        )
-        left = F.abs(F.abs("short") - F.col("size"))
-        mend = (
-            first_of_size.join(short, "source")
-            .withColumn("row", F.when(F.col("short") > 0, F.col("more")).otherwise(F.col("fewer")))
-            .where(F.col("row").isNotNull() & (left < F.abs("short")))
-            .groupBy("source")
-            .agg(F.min(F.struct(left.alias("left"), "row", F.signum("short").cast("long").alias("change"))).alias("m"))
-            .select(F.col("m.row").alias("row"), F.col("m.change").alias("change"))
+    short = docs.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("short"))
+    by_copies = F.struct("copies", "row")
+    of_size = docs.where("size > 0").groupBy("source", "size").agg(F.min(by_copies).alias("fewest"), F.max(by_copies).alias("most"))
+    mended = materialize(
+        of_size.join(short.where("abs(short) >= 1"), "source").select(
+            "source", "short", "size", F.inline(F.array_distinct(F.array("fewest", "most")))
         )
-        docs = materialize(
-            docs.join(mend, "row", "left")
-            .withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0)))
-            .drop("change")
-        )
-    return docs
+    )
+    for _ in range(EXCHANGES):
+        mended = materialize(_exchanged(mended, most))
+    return docs.join(mended.select("row", F.col("copies").alias("mended")), "row", "left").withColumn(
+        "copies", F.coalesce("mended", "copies")
+    )
 
 
 def mix(

@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from comparison import assert_same
-from tremor.operators.chunks import with_chunks
+from tremor.operators.chunks import slice_rows, with_chunks
 from tremor.operators.ordered import nth_smallest, value_histogram, with_position, with_prior_max
 from tremor.plans import series
 
@@ -116,3 +116,11 @@ def test_chunk_bounds_across_blocks(spark, monkeypatch):
     got = sorted(tuple(r) for r in chunks.chunk_bounds(counts, size=500).collect())
     want = [("a", 0, 0, 10), ("b", 0, 0, 1)] + [("c", i, i * 500, (i + 1) * 500) for i in range(6)]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize(("start", "stop"), [(0, 3), (4, 9), (7, None), (5, 5), (30, 40)])
+def test_slices_across_buckets(spark, start, stop):
+    rows = [(key, 3 * i) for key, n in (("a", 20), ("b", 6), (None, 5)) for i in range(n)]
+    df = spark.createDataFrame(rows, "pid string, seq long")
+    got = sorted(map(tuple, slice_rows(df, start, stop, width=10).select("pid", "seq", "pos").collect()))
+    assert got == [(key, 3 * i, i) for key, n in (("a", 20), ("b", 6)) for i in range(n)[start:stop]]

@@ -97,11 +97,7 @@ def slice_rows(
 
     Adds ``pos``; a key with at most ``start`` rows gives no rows.
     """
-    ranked = with_position(df.where(F.col(key).isNotNull()), key, order, "pos", width=width)
-    kept = F.col("pos") >= start
-    if stop is not None:
-        kept = kept & (F.col("pos") < stop)
-    return ranked.where(kept)
+    return with_position(df.where(F.col(key).isNotNull()), key, order, "pos", width, start, stop)
 
 
 def chunk_manifest(chunked: DataFrame, key: str = "pid", order: str = "seq") -> DataFrame:

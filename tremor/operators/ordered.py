@@ -41,6 +41,8 @@ def with_position(
     order: str,
     name: str = "pos",
     width: int = DEFAULT_WIDTH,
+    start: int = 0,
+    stop: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based, gap-free rank of each row by ``order`` within ``key``.
 
@@ -48,28 +50,29 @@ def with_position(
     a key (a file position such as ``seq``). The result equals
     ``row_number() OVER (PARTITION BY key ORDER BY order) - 1`` and is a
     BIGINT, so no key is too large to number.
+
+    Only rows ranked ``start`` (kept) to ``stop`` (excluded, or the end when
+    None) are returned. Buckets without any of them are dropped before their
+    rows are sorted.
     """
     keys = _keys(key)
     b = df.withColumn(_B, bucket_of(order, width))
-    local = b.withColumn(
-        "__local",
-        F.row_number().over(Window.partitionBy(*keys, _B).orderBy(order)) - 1,
-    )
     counts = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        *keys,
-        _B,
-        F.coalesce(
-            F.sum("__n").over(
-                Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__off"),
-    )
-    return (
-        local.join(offsets, [*keys, _B])
-        .select(*df.columns, (F.col("__off") + F.col("__local")).cast("bigint").alias(name))
-    )
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    if start > 0:
+        offsets = offsets.where(F.col("__off") + F.col("__n") > start)
+    if stop is not None:
+        offsets = offsets.where(F.col("__off") < stop)
+    in_bucket = F.row_number().over(Window.partitionBy(*keys, _B).orderBy(order))
+    ranked = b.join(offsets.drop("__n"), [*keys, _B]).withColumn("__rank", in_bucket)
+    if stop is not None:
+        # Stated on the rank itself, this lets Spark drop most rows before it shuffles them.
+        ranked = ranked.where(F.col("__rank") <= stop)
+    placed = ranked.select(*df.columns, (F.col("__off") + F.col("__rank") - 1).cast("bigint").alias(name))
+    if start > 0:
+        placed = placed.where(F.col(name) >= start)
+    return placed if stop is None else placed.where(F.col(name) < stop)
 
 
 def with_prior_max(

@@ -76,6 +76,17 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     sizes = rows.groupby("shard")["size"].sum()
     assert len(sizes) == 24 and sizes.max() <= 1.02 * sizes.min()
     assert all(sorted(s) == list(range(len(s))) for _, s in rows.groupby("shard").slot)
+    assert (rows.groupby(["text_crc32", "size"]).shard.nunique() == 1).all()
+
+
+def test_only_groups_larger_than_a_shard_are_cut(spark):
+    """Made-up texts: 90 copies of one fill more than a quarter of the rows, 20 of another don't."""
+    texts = ["many"] * 90 + ["some"] * 20 + [f"t{i:03}" for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.balanced_shards(docs, 4).toPandas().sort_values("doc_id")
+    assert rows.shard[rows.doc_id < 90].nunique() > 1
+    assert rows.shard[rows.doc_id.between(90, 109)].nunique() == 1
+    assert rows.groupby("shard")["size"].sum().max() <= 1.1 * rows["size"].sum() / 4
 
 
 @pytest.mark.parametrize("sizes", [[], [1], [8192] * 3, [5000, 3000, 192, 700, 1]])

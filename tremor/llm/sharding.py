@@ -2,9 +2,9 @@
 
 This is vector bin packing: every group of equal texts is a vector of its
 bytes, words and rows, and goes to the shard whose remaining capacity has the
-highest dot product with it. Groups too large to balance are cut into pieces,
-and the many small ones are bundled by hash, so that the driver places a
-bounded number of vectors whatever the corpus holds.
+highest dot product with it. Only groups larger than a whole shard are cut into
+pieces, and the many small ones are bundled by hash, so that the driver places
+a bounded number of vectors whatever the corpus holds.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from tremor.sources.workspace import materialize
 MEASURES = ("size", "words", "rows")
 
 # Bundles of small groups for each shard, and the share of a shard (one in so
-# many) from which a group is placed by itself, and of which its pieces are.
+# many) from which a group is placed by itself. Pieces of a group larger than a
+# shard are about twice that share.
 BUNDLES, LARGE = 256, 64
 
 # Rows of each shard are numbered in so many parts at once.
@@ -31,14 +32,15 @@ PARTS = 1024
 def place(vectors: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each vector: largest first, where the dot product with what is left is highest.
 
-    Measures are scaled so that a full shard has 1 of each. Shards that
+    Measures are scaled so that a full shard has 1 of each, and a vector is
+    as large as its largest measure, then as its first. Shards that
     would exceed an equal share of the first measure are passed over while
     others are left.
     """
     share = vectors / np.maximum(vectors.sum(0), 1) * shards
     left = np.ones((shards, vectors.shape[1]))
     chosen = np.zeros(len(vectors), np.int64)
-    for i in np.lexsort((np.arange(len(vectors)), -share[:, 0])):
+    for i in np.lexsort((np.arange(len(vectors)), -share[:, 0], -share.max(1, initial=0))):
         fit = left @ share[i]
         full = left[:, 0] < share[i, 0]
         chosen[i] = np.argmax(left[:, 0]) if full.all() else np.argmax(np.where(full, -np.inf, fit))
@@ -51,8 +53,8 @@ def balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
 
     ``size`` is the text's bytes in UTF-8 plus 8 for the id, and the law that
     holds is ``bytes``: shards are near equal in size, and as even in words
-    and rows as that allows. Equal texts stay together unless they fill a
-    noticeable part of a shard. ``slot`` numbers a shard's rows from 0
+    and rows as that allows. Equal texts stay together unless they hold more
+    bytes, words or rows than a whole shard. ``slot`` numbers a shard's rows from 0
     without gaps. ``grown_shard`` is null: with another number of shards,
     documents are placed anew.
 
@@ -72,10 +74,11 @@ def balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
         )
     )
     total = rows.agg(*(F.sum(m).alias(m) for m in MEASURES)).first()
-    part = F.greatest(*(F.sum(m) / F.lit(float(max(total[m] or 0, 1))) for m in MEASURES)) * shards
+    part = F.greatest(*(F.sum(m) * shards / F.lit(float(max(total[m] or 0, 1))) for m in MEASURES))
+    pieces = F.when(F.col("part") > 1, F.ceil(F.col("part") * LARGE / 2)).otherwise(1)
     large = (
         rows.groupBy("key").agg(part.alias("part")).where(F.col("part") * LARGE > 1)
-        .select("key", F.ceil(F.col("part") * LARGE / 2).cast("int").alias("pieces"))
+        .select("key", pieces.cast("int").alias("pieces"))
     )
     item = (
         F.when(F.col("pieces").isNull(), F.struct(F.pmod("key", F.lit(shards * BUNDLES)).alias("key"), F.lit(-1).alias("piece")))

@@ -23,6 +23,17 @@ from tremor.llm.quality import ACCEPT, learn, quality_score
 from tremor.sources.tables import load_table
 from tremor.sources.workspace import fresh_dir
 
+# Tells the rows of a stage apart, whatever their ids.
+ROW = "__row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``ROW``, a key for each row, written once so that every reader sees the same keys."""
+    folder = fresh_dir(docs.sparkSession, "rows")
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows.write.parquet(folder)
+    return docs.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, learned from the ``labels`` table of the folder."""
@@ -40,15 +51,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    rows = with_row_keys(docs)
+    classes = near_duplicates(rows, ROW).select(ROW, "class_id").join(rows.select(ROW, "doc_id"), ROW)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = classes.groupBy("class_id").agg(least.alias("least")).select(f"least.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix takes it, which may be never."""
-    copies = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
+    rows = with_row_keys(docs)
+    copies = mix(rows, row_col=ROW).where("copies > 0").select(ROW, F.col("copies").alias("__copies"))
+    taken = rows.join(copies, ROW)
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies"))).select(*docs.columns)
 
 

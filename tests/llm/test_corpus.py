@@ -139,6 +139,21 @@ def test_pipeline_on_odd_tables(spark):
     assert packed.count() > 0
 
 
+def test_near_copies_leave_other_texts_with_their_id(spark):
+    """Made-up texts, of which two different ones share an id."""
+    text = "one two three four five six seven"
+    rows = [(5, text.upper(), "s"), (5, "a text of its own", "s"), (1, text, "s"), (None, text + "!", "s")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(tuple, kept)) == [rows[2], rows[1]]
+
+
+def test_sources_are_mixed_without_ids(spark):
+    """Made-up texts of ten words."""
+    docs = spark.createDataFrame([(None, "word " * 10, s) for s in "ab" * 40], SCHEMA)
+    taken = corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in taken} == {"a": 27, "b": 53}
+
+
 @pytest.mark.parametrize("stage", [s for s in corpus_pipeline.STAGES if s[0] != "quality"], ids=lambda s: s[0])
 def test_stages_take_odd_and_empty_rows(spark, stage):
     docs = spark.createDataFrame(ODD_ROWS, SCHEMA)

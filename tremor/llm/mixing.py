@@ -172,6 +172,7 @@ def mix(
     source_col: str = "source",
     weights: tuple[float, ...] = (1.0, 2.0, 3.0),
     most: int = 3,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often a mix takes each document: its id, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
@@ -184,10 +185,15 @@ def mix(
 
     Null and empty texts have size 0 and are never taken. Rows with the same
     id and size are told apart by their place and share a source's target
-    like others. The same table gives the same mix.
+    like others. The same table gives the same mix. ``row_col`` names an
+    integral column that tells rows apart, which is then returned as well.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    rows = materialize(
+        docs.select(
+            F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), row.alias("row")
+        )
+    )
     sizes = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("documents"))
     sources = materialize(targets_by_rank(totals, weights, float(most)))
@@ -216,6 +222,7 @@ def mix(
         "target",
         (F.col("copies") * F.col("size")).alias("taken"),
         "copies",
+        *([F.col("row").alias(row_col)] if row_col else []),
     )
 
 

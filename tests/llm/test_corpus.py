@@ -55,6 +55,18 @@ def test_mix_meets_targets_again_and_again(spark, folder):
     assert rows.sort_values(["doc_id", "size", "taken"]).taken.tolist() == again.sort_values(["doc_id", "size", "taken"]).taken.tolist()
 
 
+def test_rates_are_tilted_by_size(spark):
+    sizes = {0: [1, 10, 100, 400], 1: [1, 10, 100, 400], 2: [5, 50]}
+    targets = {0: 200.0, 1: 1100.0, 2: 165.0}
+    rows = spark.createDataFrame([(s, n, 1) for s, ns in sizes.items() for n in ns], "source int, size long, n long")
+    sources = [(s, sum(ns), len(ns), targets[s]) for s, ns in sizes.items()]
+    found = mixing.balanced_rates(rows, spark.createDataFrame(sources, "source int, words long, documents long, target double"), 3.0)
+    for r in found.collect():
+        rates = np.minimum(3, np.exp(r.b * np.array(sizes[r.source]) / r.mean))
+        assert rates @ sizes[r.source] == pytest.approx(targets[r.source], rel=1e-5)
+        assert r.source == 2 or abs(rates[0] - rates[-1]) > 0.1
+
+
 def test_mix_gives_back_a_document_too_large_for_its_source(spark):
     sizes = [2900, 700, 600, 500, 300, 200, 100, 90, 80, 30]
     docs = spark.createDataFrame([(0, 2000.0 - 2900, i, s, int(s == 2900)) for i, s in enumerate(sizes)], "source int, short double, row long, size long, copies long")

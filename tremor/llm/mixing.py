@@ -1,15 +1,18 @@
 """Mixing sources to target weights by entropy balancing.
 
 A mix gives every document a rate: how often it is taken on average. Of all
-rates that meet a source's targets, entropy balancing picks those closest to
-taking everything once. They have the form exp(a + b * size), where a and b
-solve a small convex problem for each source; Newton steps find them, each
-one aggregate over the sizes that documents have. Rates then become whole
-copies.
+rates that give a source's target in words, entropy balancing picks those
+closest to taking everything once. They have the form exp(b * size), up to the
+most copies allowed: a source that is to grow repeats its long documents more
+often, one that is to shrink loses them first. The words given rise with b, so
+a few aggregates over the sizes that documents have enclose it. Rates then
+become whole copies.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +21,10 @@ from tremor.llm.texts import word_count
 from tremor.sources.tables import load_table
 from tremor.sources.workspace import materialize
 
-# Newton steps stop when no source is further from its targets than this share of them.
+# The search for b stops when no source is further from its target than this share of it.
+# Each step cuts the range of b into so many parts and goes on with one.
 TOLERANCE = 1e-6
-MOST_STEPS = 60
+MOST_STEPS, RANGES = 16, 32
 
 # Exchanges between two documents of a source that bring its words closer to the target.
 EXCHANGES = 4
@@ -56,44 +60,42 @@ def targets_by_rank(sources: DataFrame, weights: tuple[float, ...], most: float)
 
 
 def balanced_rates(sizes: DataFrame, sources: DataFrame, most: float) -> DataFrame:
-    """(source, a, b): rates ``min(most, exp(a + b * size / mean size))`` meet the targets of each source.
+    """(source, mean, b): rates ``min(most, exp(b * size / mean))`` give the target words of each source.
 
     ``sizes`` has rows of (source, size, n), where n documents have that size,
-    ``sources`` of (source, words, documents, target). A source is to give ``target`` words, from as many
-    documents as its mean size implies, so that neither its long nor its
-    short documents are preferred. Sources without a target or without words
-    get no row.
+    ``sources`` of (source, words, documents, target), where no target exceeds
+    ``most`` times the words. Sources without a target or without words get
+    no row.
     """
     mean = F.col("words") / F.col("documents")
+    # at this b even the smallest documents have the rate that all would need, or the highest
+    growth = F.col("target") / F.col("words")
+    furthest = F.when(growth > 1, F.lit(math.log(most))).otherwise(F.log(growth)) * mean / F.col("smallest")
+    smallest = sizes.where("size > 0").groupBy("source").agg(F.min("size").alias("smallest"))
     state = materialize(
-        sources.where("target > 0").select(
-            "source", mean.alias("mean"), (F.col("target") / mean).alias("wanted"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b")
-        )
+        sources.where("target > 0")
+        .join(smallest, "source")
+        .select("source", mean.alias("mean"), "target", F.least(furthest, F.lit(0.0)).alias("low"), F.greatest(furthest, F.lit(0.0)).alias("high"))
     )
+    part = (F.col("high") - F.col("low")) / RANGES
     for _ in range(MOST_STEPS):
-        rate = F.exp(F.least(F.col("a") + F.col("b") * F.col("x"), F.lit(30.0)))
-        moments = (
+        rates = [F.least(F.lit(most), F.exp((F.col("low") + k * part) * F.col("size") / F.col("mean"))) for k in range(RANGES + 1)]
+        given = (
             sizes.join(state, "source")
-            .select("source", "n", "a", "b", "wanted", (F.col("size") / F.col("mean")).alias("x"))
-            .withColumn("rate", F.col("n") * rate)
             .groupBy("source")
-            .agg(*(F.sum(F.col("rate") * F.pow("x", F.lit(k))).alias(f"m{k}") for k in range(3)))
+            .agg(F.array(*(F.sum(F.col("n") * F.col("size") * rate) for rate in rates)).alias("given"))
         )
-        flat = F.col("m0") * F.col("m2") - F.col("m1") * F.col("m1")
-        curved = flat > 1e-9 * F.col("m0") * F.col("m2")
-        g0, g1 = F.col("m0") - F.col("wanted"), F.col("m1") - F.col("wanted")
-        da = F.when(curved, (F.col("m2") * g0 - F.col("m1") * g1) / flat).otherwise(g1 / F.col("m1"))
-        db = F.when(curved, (F.col("m0") * g1 - F.col("m1") * g0) / flat).otherwise(F.lit(0.0))
-        length = F.greatest(F.lit(1.0), F.abs("da"), F.abs("db"))
+        below = F.size(F.filter("given", lambda words: words <= F.col("target")))
         state = materialize(
-            state.join(moments, "source")
-            .withColumns({"da": da, "db": db, "off": F.greatest(F.abs(g0), F.abs(g1)) / F.col("wanted")})
-            .select("source", "mean", "wanted", (F.col("a") - F.col("da") / length).alias("a"), (F.col("b") - F.col("db") / length).alias("b"), "off")
+            state.join(given, "source")
+            .withColumn("k", F.least(F.greatest(below, F.lit(1)), F.lit(RANGES)))
+            .withColumn("off", (F.get("given", F.col("k")) - F.get("given", F.col("k") - 1)) / F.col("target"))
+            .select("source", "mean", "target", (F.col("low") + (F.col("k") - 1) * part).alias("low"), (F.col("low") + F.col("k") * part).alias("high"), "off")
         )
         if (state.agg(F.max("off")).first()[0] or 0.0) < TOLERANCE:
             break
         state = state.drop("off")
-    return state.select("source", "mean", "a", "b")
+    return state.select("source", "mean", ((F.col("low") + F.col("high")) / 2).alias("b"))
 
 
 def _exchanged(docs: DataFrame, most: int) -> DataFrame:
@@ -203,7 +205,7 @@ def mix(
     )
     sources = sources.select(F.col("number").alias("source"), "words", "documents", "target")
     rates = balanced_rates(sizes, sources, float(most))
-    rate = F.when(F.col("size") > 0, F.least(F.lit(float(most)), F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean"))))
+    rate = F.when(F.col("size") > 0, F.least(F.lit(float(most)), F.exp(F.col("b") * F.col("size") / F.col("mean"))))
     rated_sizes = (
         sizes.join(sources.drop("documents"), "source")
         .join(rates, "source", "left")

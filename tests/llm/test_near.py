@@ -1,9 +1,11 @@
 """Near-duplicate texts and vectors against brute force, on small made-up rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tremor.llm.near_text import Vocabulary, near_duplicates, shingles, similar_pairs, weighted_samples
+from tremor.llm.groups import components
+from tremor.llm.near_text import Vocabulary, _meetings, candidate_links, near_duplicates, shingles, similar_pairs, weighted_samples
 from tremor.llm.near_vectors import near_vectors, nearest_e8
 
 
@@ -32,6 +34,32 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert got[None].kept and not got[1004].kept
 
 
+def _crowded_bucket():
+    """60 unlike samples in one bucket, each of them twice."""
+    samples = [x.tobytes() for x in np.random.default_rng(6).integers(0, 256, (60, 48)).astype(np.uint8)]
+    return pd.DataFrame({"id": np.arange(120), "bucket": 7, "sample": samples * 2})
+
+
+def test_few_texts_of_a_crowded_bucket_are_held_at_once():
+    rows = _crowded_bucket()
+    out = list(_meetings((rows[i : i + 10] for i in range(0, 120, 10)), 8))
+    returned = [x for x in out if "sample" in x]
+    assert sorted(pd.concat(returned)["id"]) == list(range(120))
+    assert max(map(len, returned)) <= 18
+
+
+def test_texts_of_a_crowded_bucket_meet_in_blocks(spark):
+    rows = _crowded_bucket()
+    sketches = spark.createDataFrame([(int(i), [7], s) for i, s in zip(rows["id"], rows["sample"], strict=True)], "id long, buckets array<long>, sample binary")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch, "10")
+    try:
+        found = components(candidate_links(sketches, most=8)).collect()
+    finally:
+        spark.conf.unset(batch)
+    assert sorted(map(tuple, found)) == [(i + 60, i) for i in range(60)]
+
+
 def test_no_texts(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

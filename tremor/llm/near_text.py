@@ -40,6 +40,9 @@ RARE = 1000
 # compared one, everything within 0.2 of it is within 0.6 of that one.
 ALIKE, CLOSE = 0.4, 0.6
 
+# So many different texts of a bucket are compared with each other in one go.
+BLOCK = 4096
+
 # Characters (and 2,000 more for each text) compared at once within a group.
 CELL_CHARS = 6_000_000
 
@@ -233,23 +236,25 @@ def _sketches(common: dict[int, float]):
     return run
 
 
-def _meetings(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _meetings(frames: Iterable[pd.DataFrame], most: float) -> Iterator[pd.DataFrame]:
     """Links between the texts of each bucket that look alike, over rows sorted by bucket and id.
 
     The first text of a bucket is compared with all others; those that are
     close to it are done, the rest are compared with the next text, and so
-    on. Only texts that were compared this way are kept for the next batch,
-    and those of the first and last bucket are returned for the buckets that
-    go on in another task.
+    on. Only texts that were compared this way are kept for the next batch.
+    Once there are more than ``most``, they are returned and the bucket begins
+    anew. What is kept of such a bucket is returned as well, and so is that of
+    the first and last bucket, which may go on in another task.
     """
-    held, first_bucket = None, None
+    held, first_bucket, cut = None, None, None
     for f in frames:
         if f.empty:
             continue
         f = f if held is None else pd.concat([held, f])
         bucket, ids = f["bucket"].to_numpy(), f["id"].to_numpy()
         sample = np.frombuffer(b"".join(f["sample"]), np.uint8).reshape(len(f), -1)
-        first_bucket = bucket[0] if first_bucket is None else first_bucket
+        if first_bucket is None:
+            first_bucket = cut = bucket[0]
         led = np.zeros(len(f), bool)
         left = np.arange(len(f))
         while len(left):
@@ -260,38 +265,46 @@ def _meetings(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             alike = (same >= ALIKE) & (ids[left] != ids[leader])
             yield pd.DataFrame({"id": ids[left[alike]], "to": ids[leader[alike]]})
             left = left[(same < CLOSE) & ~begins]
-        open_first = led & (bucket == first_bucket) & (bucket != bucket[-1])
-        yield f[open_first][["id", "bucket", "sample"]]
-        held = f[led & (bucket == bucket[-1])]
+        last = led & (bucket == bucket[-1])
+        returned = led & ~last & ((bucket == first_bucket) | (bucket == cut))
+        held = f[last]
+        if len(held) > most:
+            returned, held, cut = returned | last, None, bucket[-1]
+        yield f[returned][["id", "bucket", "sample"]]
     if held is not None:
         yield held[["id", "bucket", "sample"]]
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
+def candidate_links(sketches: DataFrame, most: int = BLOCK) -> DataFrame:
     """(id, to): links between texts that share a bucket and look alike by their samples.
 
     Buckets are dealt out by ranges of (bucket, id), so that a bucket with
     very many texts spreads over several tasks; what each of them compared
-    the others with meets once more afterwards.
+    the others with meets once more afterwards. Where that is more than
+    ``most`` texts, they meet in pairs of blocks, each a small piece of work.
     """
     schema = "id long, to long, bucket long, sample binary"
     columns = ("id", "to", "bucket", "sample")
 
-    def met(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for out in _meetings(frames):
-            if len(out):
-                yield out.reindex(columns=columns).astype({"id": "Int64", "to": "Int64", "bucket": "Int64"})
+    def met(most: float):
+        def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for out in _meetings(frames, most):
+                if len(out):
+                    yield out.reindex(columns=columns).astype({"id": "Int64", "to": "Int64", "bucket": "Int64"})
+
+        return run
 
     rows = materialize(sketches.select("id", F.explode("buckets").alias("bucket"), "sample"))
     near = materialize(
-        rows.repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id").mapInPandas(met, schema)
+        rows.repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id").mapInPandas(met(most), schema)
     )
+    again = near.where("to is null").select("id", "bucket", "sample")
     rest = (
-        near.where("to is null")
-        .select("id", "bucket", "sample")
+        split_groups(again, "bucket", F.xxhash64("id"), F.lit(1), most)
+        .select("id", F.xxhash64("bucket", "cell_a", "cell_b").alias("bucket"), "sample")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "id")
-        .mapInPandas(met, schema)
+        .mapInPandas(met(math.inf), schema)
     )
     return near.where("to is not null").select("id", "to").union(rest.where("to is not null").select("id", "to"))
 

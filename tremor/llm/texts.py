@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A run of characters other than ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def plain_spaces(text: str | Column) -> Column:
     """The text with every run of ASCII white space replaced by one space; null counts as empty.
@@ -17,7 +20,7 @@ def plain_spaces(text: str | Column) -> Column:
 
 def word_count(text: str | Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def byte_length(text: str | Column) -> Column:

@@ -7,7 +7,7 @@ same in batch and streaming plans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AXES = ("x", "y", "z")
@@ -98,3 +98,8 @@ def floor_to(ms: str | Column, unit_ms: int) -> Column:
 def ms_to_timestamp(ms: str | Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP (UTC instant)."""
     return F.timestamp_millis(_col(ms))
+
+
+def usable_magnitudes(readings: DataFrame) -> DataFrame:
+    """Readings with a usable time ``t`` in epoch milliseconds and a finite magnitude ``mag``; others are left out."""
+    return readings.withColumns({"t": time_ms("time"), "mag": magnitude()}).where(F.col("t").isNotNull() & is_finite("mag"))

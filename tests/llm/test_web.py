@@ -1,20 +1,22 @@
 """WARC archives and URL verdicts on small made-up pages and on tables."""
 
 import base64
+import gzip
 import hashlib
+import io
 import os
 
 import duckdb
 import pytest
 
 from comparison import DATA_ROOT
-from tremor.llm import url_filter, warc
+from tremor.llm import storage, url_filter, warc
 from tremor.sources.workspace import fresh_dir
 
 
 def test_records_inside_payloads_are_no_records(spark, monkeypatch):
     monkeypatch.setattr(warc, "RANGE_BYTES", 300)
-    inner = warc.record(9, "http://x/", b"inside", "1970-01-01T00:00:00Z").decode()
+    inner = gzip.decompress(warc.record(9, "http://x/", b"inside", "1970-01-01T00:00:00Z")).decode()
     rows = [(1, "http://a/ b", inner * 3), (2, None, None), (3, "u", ""), (4, "u", "WARC/1.1\r\n" * 80), (5, "u", inner * 3), (None, "u", "q")]
     files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), fresh_dir(spark, "warc"))
     got = {r.page_id: r for r in warc.read_archives(files).collect()}
@@ -23,6 +25,46 @@ def test_records_inside_payloads_are_no_records(spark, monkeypatch):
     assert (got[2].refers_to, got[4].payload, got[5].payload) == (3, "WARC/1.1\r\n" * 80, inner * 3)
 
 
+def stored(payload, page_id):
+    """A made-up record whose payload stands in the file as it is."""
+    whole = gzip.decompress(warc.record(page_id, "http://x/", payload, "1970-01-01T00:00:00Z"))
+    return gzip.compress(whole, 0, mtime=0)
+
+
+def test_compressed_records_inside_payloads_are_no_records(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 400)
+    inner = warc.record(9, "http://y/", b"inside", "1970-01-01T00:00:00Z")
+    content = b"".join(stored(inner * i + b"\x1f\x8b\x08" * i, i) for i in (4, 0, 1, 7))
+    path = f"{fresh_dir(spark, 'warc').removeprefix('file:')}.warc.gz"
+    with open(path, "wb") as f:
+        f.write(content)
+    files = spark.createDataFrame([(path, len(content))], "path string, bytes long")
+    got = {r.page_id: r.payload_bytes for r in warc.read_archives(files).collect()}
+    assert got == {i: i * (len(inner) + 3) for i in (4, 0, 1, 7)}
+
+
+def test_work_grows_with_the_payload(monkeypatch):
+    """Of a payload full of record starts, twice the size takes twice the bytes to unpack."""
+    start = gzip.compress(b"WARC/1.1\r\n" + bytes(80), 0)[:60]
+    unpacked = []
+    chunk = warc.Range._chunk
+    monkeypatch.setattr(warc.Range, "_chunk", lambda self, at: unpacked.append(len(found := chunk(self, at))) or found)
+    work = []
+    for times in (2000, 4000):
+        unpacked.clear()
+        content = stored(start * times, 1)
+        part = warc.Range(io.BytesIO(content), 0, len(content))
+        places = [m.start() for m in warc._MEMBER.finditer(part.content)]
+        assert len(places) > times and [p for p in places if part.record(p)] == [0]
+        work.append(sum(unpacked))
+    assert work[1] < 2.2 * work[0]
+
+
+def test_stores_are_named_as_outside_spark():
+    assert storage.store_uri("s3a://b/k") == "s3://b/k"
+    assert [storage.store_uri(p) for p in ("/a/b", "file:/a", "hdfs://n/a")] == ["/a/b", "file:/a", "hdfs://n/a"]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_archives_match_sql(spark, name):
     folder = os.path.join(DATA_ROOT, name)

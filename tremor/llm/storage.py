@@ -10,8 +10,18 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 
+# What Spark calls a store, and what it is called here.
+_STORES = {"s3a": "s3", "s3n": "s3"}
+
+
+def store_uri(path: str) -> str:
+    """The path with its store named as outside Spark."""
+    scheme, colon, rest = path.partition("://")
+    return f"{_STORES.get(scheme, scheme)}://{rest}" if colon else path
+
+
 def _at(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(store_uri(path)) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
 @contextmanager

@@ -1,18 +1,21 @@
 """WARC archives: writing pages as records, and reading records back in parallel.
 
-A WARC file has no index, and a payload may itself hold what looks like the
-start of a record. Tasks therefore read separate ranges of a file and note
-for every candidate where the record after it would start. Beginning at the
-file's start, those links are followed by pointer jumping: with each round
-the jumps double in length. Only candidates that are reached this way are
-records; the others lie inside payloads.
+Every record is a gzip member of its own, as is usual for archives. A file has
+no index, and a payload may itself hold what looks like the start of a
+member. Tasks therefore read separate ranges of a file and note for every
+candidate where the record after it would start. Beginning at the file's
+start, those links are followed by pointer jumping: with each round the jumps
+double in length. Only candidates that are reached this way are records; the
+others lie inside payloads.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -25,7 +28,13 @@ from tremor.sources.tables import load_table
 from tremor.sources.workspace import fresh_dir, materialize
 
 VERSION = b"WARC/1.1\r\n"
-_START = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSIONS = (b"WARC/1.0\r\n", VERSION)
+
+# How a gzip member starts.
+_MEMBER = re.compile(rb"\x1f\x8b\x08")
+
+# Bytes that are unpacked at once.
+_CHUNK = 1 << 14
 
 # Bytes of a file that one task searches for records.
 RANGE_BYTES = 8 << 20
@@ -42,7 +51,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, date: str, refers_to: int | None = None) -> bytes:
-    """One response record, or a revisit record of the page ``refers_to``, which has the same payload."""
+    """One compressed response record, or a revisit record of the page ``refers_to``, which has the same payload."""
     revisit = refers_to is not None
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if revisit else http + payload
@@ -58,7 +67,8 @@ def record(page_id: int | None, url: str | None, payload: bytes, date: str, refe
         "Content-Length": str(len(block)),
     }
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
-    return VERSION + head.encode("utf-8", "surrogatepass") + b"\r\n" + block + b"\r\n\r\n"
+    whole = VERSION + head.encode("utf-8", "surrogatepass") + b"\r\n" + block + b"\r\n\r\n"
+    return gzip.compress(whole, 6, mtime=0)
 
 
 def write_archives(
@@ -93,7 +103,7 @@ def write_archives(
         frames = (f for f in frames if len(f))
         f = next(frames, None)
         while f is not None:
-            with new_file(folder, ".warc") as (path, out):
+            with new_file(folder, ".warc.gz") as (path, out):
                 size = 0
                 while f is not None and size < FILE_BYTES:
                     for page, url, payload, refers_to in f.itertuples(index=False):
@@ -109,28 +119,40 @@ def write_archives(
     )
 
 
-def _header(f, at: int) -> tuple[dict[str, str], int] | None:
-    """Fields of the record that starts at ``at`` and the place of its block; None if there is no whole header."""
-    f.seek(at)
-    found = b""
-    while b"\r\n\r\n" not in found:
-        more = f.read(4096)
-        if not more:
-            return None
-        found += more
-    head = found[: found.index(b"\r\n\r\n")]
-    version, _, rest = head.partition(b"\r\n")
-    if not _START.fullmatch(version + b"\r\n"):
-        return None
-    lines = (line.partition(":") for line in rest.decode("utf-8", "replace").split("\r\n"))
-    return {name.strip().lower(): value.strip() for name, _, value in lines}, at + len(head) + 4
-
-
-def _after(f, at: int) -> int | None:
-    """Where the record after the one at ``at`` starts; None unless ``at`` looks like a record."""
-    header = _header(f, at)
-    length = header[0].get("content-length", "") if header else ""
-    return header[1] + int(length) + 4 if length.isascii() and length.isdigit() else None
+class Range:
+    """Part of an open file, read once; what a record has beyond it is read on demand."""
+
+    def __init__(self, f, start: int, end: int):
+        self.f, self.start = f, start
+        f.seek(start)
+        self.content = memoryview(f.read(end - start))
+
+    def _chunk(self, at: int) -> bytes | memoryview:
+        if at < self.start + len(self.content):
+            return self.content[at - self.start :][:_CHUNK]
+        self.f.seek(at)
+        return self.f.read(_CHUNK)
+
+    def record(self, at: int, keep: bool = True) -> tuple[bytes, int] | None:
+        """The record at ``at`` (or just its start) and the place after its member; None if there is no whole record."""
+        unpack = zlib.decompressobj(31)
+        parts, head = [], b""
+        while not unpack.eof:
+            chunk = self._chunk(at)
+            try:
+                part = unpack.decompress(chunk)
+            except zlib.error:
+                return None
+            if not len(chunk):
+                return None
+            at += len(chunk)
+            if len(head) < len(VERSION):
+                head = (head + part)[: len(VERSION)]
+                if not any(v.startswith(head) for v in _VERSIONS):
+                    return None
+            if keep:
+                parts.append(part)
+        return (b"".join(parts) if keep else head, at - len(unpack.unused_data)) if head in _VERSIONS else None
 
 
 def _candidates(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,13 +160,13 @@ def _candidates(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for path, start, end in zip(frame["path"], frame["start"], frame["end"], strict=True):
             with existing_file(path) as f:
-                f.seek(start)
-                content = f.read(end - start + len(VERSION) - 1)
-                places = [start + m.start() for m in _START.finditer(content)]
+                part = Range(f, start, end + 2)
                 leaves: dict[int, int | None] = {}
-                for at in reversed(places):
-                    after = _after(f, at)
+                for at in reversed([start + m.start() for m in _MEMBER.finditer(part.content)]):
+                    found = part.record(at, keep=False)
+                    after = found and found[1]
                     leaves[at] = after if after is None or after >= end else leaves.get(after)
+            places = sorted(leaves)
             yield pd.DataFrame({"path": path, "at": places, "beyond": pd.array([leaves[p] for p in places], "Int64")})
 
 
@@ -195,12 +217,17 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     def records(path: str, at: int, end: int) -> Iterator[tuple]:
         with existing_file(path) as f:
-            size = f.size()
-            while at < min(end, size):
-                fields, block = _header(f, at)
-                length = int(fields["content-length"])
-                f.seek(block)
-                http, _, payload = f.read(length).partition(b"\r\n\r\n")
+            end = min(end, f.size())
+            part = Range(f, at, end)
+            while at < end:
+                found = part.record(at)
+                if found is None:
+                    raise ValueError(f"no whole record at byte {at} of {path}")
+                whole, at = found
+                head, _, block = whole.partition(b"\r\n\r\n")
+                lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+                fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+                http, _, payload = block[: int(fields["content-length"])].partition(b"\r\n\r\n")
                 revisit = fields["warc-type"] == "revisit"
                 said = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
                 yield (
@@ -212,7 +239,6 @@ def read_archives(files: DataFrame) -> DataFrame:
                     int(said[1]) if revisit and said else len(payload),
                     None if revisit else payload.decode("utf-8", "replace"),
                 )
-                at = block + length + 4
 
     names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
 

@@ -124,6 +124,27 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
+def test_encoder_equals_the_tokenizer_on_documents():
+    encoder = Encoder(tokenizer_json(default_tokenizer()))
+    path = os.path.join(DATA_ROOT, "odd", "documents.parquet")
+    texts = [t for (t,) in duckdb.sql(f"SELECT DISTINCT text FROM read_parquet('{path}') WHERE text IS NOT NULL").fetchall()]
+    for text, want in zip(texts, encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids
+
+
+def test_token_files_give_each_document_its_place(spark):
+    """Starts and checksums belong to the documents that they are returned for."""
+    encoder = Encoder(tokenizer_json(default_tokenizer()))
+    folder = os.path.join(DATA_ROOT, "sf0.001")
+    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.token_files_of_table(spark, folder).collect()}
+    start, want = 0, {}
+    for r in spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").select("doc_id", "text").collect():
+        ids = encoder.encode(r.text) + np.array([2], "<u4").tobytes()
+        want[r.doc_id] = (start, len(ids) // 4, zlib.crc32(ids))
+        start += len(ids) // 4
+    assert got == want
+
+
 def test_token_files_round_trip(spark):
     definition = tokenizer_json(default_tokenizer())
     encoder = Encoder(definition)

@@ -4,29 +4,24 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
+import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Different words and pieces of words whose ids a task remembers.
-_CACHED_WORDS = 1_000_000
-
-# The pattern by which byte-level BPE cuts a text into pieces, and the printable
-# character that stands for each byte in its vocabulary.
-_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The pattern by which byte-level BPE cuts a text into pieces, with runs that
+# never give a character back, and the printable character that stands for
+# each byte in its vocabulary.
+_PIECES = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES = {b: chr(b) for b in _PRINTABLE} | {
     b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 
-_UNEVEN = re.compile(r"\s | \s|\0")
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-
 
 def default_tokenizer() -> str:
     """``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
@@ -39,68 +34,64 @@ def tokenizer_json(path: str) -> str:
         return f.read()
 
 
-class _Pieces(dict):
-    """Ids of pieces of words, as bytes."""
-
-    def __init__(self, model):
-        super().__init__()
-        self.model = model
-
-    def __missing__(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode("utf-8").decode("latin-1").translate(_BYTES))
-        self[piece] = found = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        return found
+class Encoder:
+    """Encodes whole texts as the tokenizer with this definition does.
 
-
-class Encoder(dict):
-    """Encodes texts with a byte-level BPE tokenizer, each different word once.
-
-    Such a tokenizer never merges across a single space between two words:
-    the space belongs to the word after it. A text's ids are therefore those
-    of its words, each with the space before it, one after the other. The
-    tokenizer's model encodes each word when it is first met. A text with
-    the string of a special token is left to the tokenizer as a whole, and so
-    is every text if the tokenizer is of another kind.
+    Byte-level BPE is left to tiktoken, which merges the same pairs in the same
+    order several times faster; its tokens are numbered by merge, so their
+    ids are looked up afterwards. A text with the string of a special token
+    goes to the tokenizer itself, and so does every text if the tokenizer is
+    of another kind.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.definition = definition
         kind = json.loads(definition)
-        cut = kind.get("pre_tokenizer") or {}
-        self.by_word = (
-            not kind.get("normalizer")
-            and (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex")) == ("ByteLevel", False, True)
-        )
-        self.pieces = _Pieces(self.tokenizer.model)
+        self.special = [t["content"] for t in kind.get("added_tokens", [])]
+        self.merges, self.ids = _merges(kind)
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = found = b"".join(map(self.pieces.__getitem__, _PIECES.findall(word)))
-        return found
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if not self.by_word or any(s in text for s in self.special):
+        if self.merges is None or any(s in text for s in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) > _CACHED_WORDS:
-            self.clear()
-        if len(self.pieces) > _CACHED_WORDS:
-            self.pieces.clear()
-        return b"".join(map(self.__getitem__, words_with_spaces(text)))
+        return self.ids[self.merges.encode_to_numpy(text)].tobytes()
+
+
+def _merges(kind: dict):
+    """A tiktoken encoding with the merges of a byte-level BPE definition, and the id of each of its tokens.
+
+    (None, None) for definitions of another kind, or with two merges that make the same token.
+    """
+    cut, model = kind.get("pre_tokenizer") or {}, kind["model"]
+    plain = not (kind.get("normalizer") or model.get("dropout") or model.get("ignore_merges"))
+    by_bytes = (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex")) == ("ByteLevel", False, True)
+    if model.get("type") != "BPE" or not (plain and by_bytes):
+        return None, None
+    import tiktoken
+
+    pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+    tokens = [*_BYTES.values(), *("".join(p) for p in pairs)]
+    byte_of = {c: b for b, c in _BYTES.items()}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for i, t in enumerate(tokens)}
+    if len(ranks) != len(tokens):
+        return None, None
+    ids = np.array([model["vocab"][t] for t in tokens], "<u4")
+    return tiktoken.Encoding("merges", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}), ids
 
 
-def words_with_spaces(text: str) -> list[str]:
-    """The text cut before each single space between two other characters than white space."""
-    if _UNEVEN.search(text):
-        first, *rest = _BETWEEN_WORDS.split(text)
-        return [first, *(f" {word}" for word in rest)]
-    return text.replace(" ", "\0 ").split("\0")
+@lru_cache(maxsize=2)
+def encoder(definition: str) -> Encoder:
+    """An encoder that later tasks of the same worker find ready for use."""
+    return Encoder(definition)
 
 
 def token_count(text: str | Column, definition: str) -> Column:
@@ -108,7 +99,7 @@ def token_count(text: str | Column, definition: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = Encoder(definition).encode
+        encode = encoder(definition).encode
         for texts in batches:
             yield pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.llm.encoding import Encoder, default_tokenizer, tokenizer_json
+from tremor.llm.encoding import default_tokenizer, encoder, tokenizer_json
 from tremor.llm.running import with_running_total
 from tremor.llm.storage import existing_file, new_file, spread
 from tremor.sources.tables import load_table
@@ -134,7 +134,7 @@ def write_tokens(
     end = b"" if end_id is None else struct.pack("<I", end_id)
 
     def write(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(definition).encode
+        encode = encoder(definition).encode
         frames = (f for f in frames if len(f))
         first = next(frames, None)
         if first is None:

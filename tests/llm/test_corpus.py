@@ -166,6 +166,19 @@ def test_quality_is_learned(spark):
     assert (unseen.predicted == unseen.quality).mean() > 0.97
 
 
+def test_quality_without_labels(spark):
+    """Made-up rows: all documents with words pass while nothing is known, and none if all known ones are bad."""
+    docs = spark.createDataFrame(ODD_ROWS, SCHEMA)
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    scores = [(r.doc_id, r.predicted) for r in quality.score_quality(docs, none).collect()]
+    assert scores == [(1, 1), (2, 1), (2, 1), (3, 0), (None, 0), (4, 1)]
+    assert quality.score_quality(docs.limit(0), none).count() == 0
+    unknown = spark.createDataFrame([(77, 1), (None, 1), (1, None)], none.schema)
+    assert [r.predicted for r in quality.score_quality(docs, unknown).collect()] == [1, 1, 1, 0, 0, 1]
+    bad = spark.createDataFrame([(i, 0) for i in range(5)], none.schema)
+    assert {r.predicted for r in quality.score_quality(docs, bad).collect()} == {0}
+
+
 def test_pipeline_on_odd_tables(spark):
     odd = os.path.join(DATA_ROOT, "odd")
     packed = corpus_pipeline.run(spark, odd)

@@ -22,8 +22,11 @@ from tremor.sources.tables import load_table
 # A score of this much or more accepts a document.
 ACCEPT = 0.7
 
-# Bounds of the training data: labelled documents, and partners each is compared with.
-SAMPLE, PARTNERS = 20_000, 10
+# Partners that each labelled document is compared with.
+PARTNERS = 10
+
+# Measures of a text.
+FEATURES = 18
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _BREAK, _STOP, _SYMBOL, _OTHER = range(8)
 
@@ -51,7 +54,7 @@ def features(text: str | None) -> np.ndarray:
     """Measures of a whole text: shares of kinds of characters, and how much its words and lines vary."""
     words = text.split() if text else []
     if not words:
-        return np.zeros(18)
+        return np.zeros(FEATURES)
     code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     kinds = np.where(code < len(_CLASSES), _CLASSES[np.minimum(code, len(_CLASSES) - 1)], _OTHER)
     counts = np.bincount(kinds, minlength=8) / len(code)
@@ -106,12 +109,13 @@ def fit(x: np.ndarray, good: np.ndarray, ridge: float = 1e-3, seed: int = 3) ->
 
     The cut is the quantile of the scores that equals the share of documents
     that aren't good. With labels of one kind only there is nothing to
-    prefer: all documents are then accepted, or none if none is good.
+    prefer: all documents are then accepted, or none if none is good. Without
+    any labels all are.
     """
     good = np.asarray(good, bool)
     if not len(x) or good.all() or not good.any():
-        width = x.shape[1] if x.ndim == 2 else len(features(None))
-        return Model(np.zeros(width), np.ones(width), np.zeros(width), 0.0 if good.all() else 1.0)
+        width = x.shape[1]
+        return Model(np.zeros(width), np.ones(width), np.zeros(width), -1.0 if good.all() else 1.0)
     mean, scale = x.mean(0), x.std(0) + 1e-6
     z = np.clip((x - mean) / scale, -8, 8)
     rng = np.random.default_rng(seed)
@@ -137,10 +141,12 @@ def held_out(id_col: str | Column) -> Column:
     return F.coalesce(F.crc32(id_.cast("string")) % 4 == 2, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
+def learn(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000
+) -> Model:
     """Learn from the labelled documents (``quality`` 1 or 0) outside the held-out quarter.
 
-    At most ``SAMPLE`` labelled documents are used, chosen by a hash of their
+    At most ``sample`` labelled documents are used, chosen by a hash of their
     ids; the texts are measured by Spark and only the features of these
     documents reach the driver. Rows with a null id or label are ignored.
     """
@@ -148,7 +154,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         labels.select(F.col(id_col).alias("id"), F.col("quality").cast("int").alias("quality"))
         .where(F.col("id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out("id"))
         .orderBy(F.xxhash64("id"), "id", "quality")
-        .limit(SAMPLE)
+        .limit(sample)
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = texts.join(F.broadcast(chosen), "id")
@@ -160,7 +166,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     found = known.mapInPandas(measured, "id long, quality int, x array<double>").toPandas()
     found = found.sort_values(["id", "quality"], kind="stable")
-    x = np.array([list(v) for v in found["x"]]).reshape(len(found), -1)
+    x = np.array([list(v) for v in found["x"]]).reshape(len(found), FEATURES)
     return fit(x, found["quality"].to_numpy() == 1)
 
 
@@ -169,7 +175,7 @@ def quality_score(model: Model, text: str | Column) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        x = np.array([features(t) for t in texts]).reshape(len(texts), -1)
+        x = np.array([features(t) for t in texts]).reshape(len(texts), FEATURES)
         return pd.Series(np.where(x.any(1), model.score(x), 0.0))
 
     return score(text)
@@ -179,7 +185,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """One row per document: its id, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.7).
 
     Only texts enter a score. Null and empty texts score 0. Rows without an
-    id are scored like others. Other columns are ignored.
+    id are scored like others. If no document has a label, all with words in
+    them are accepted. Other columns are ignored.
     """
     score = quality_score(learn(docs, labels, id_col, text_col), text_col)
     return docs.select(F.col(id_col), held_out(id_col).alias("held_out"), score.alias("score")).withColumn(

@@ -7,6 +7,7 @@ import io
 import os
 
 import duckdb
+import numpy as np
 import pytest
 
 from comparison import DATA_ROOT
@@ -115,5 +116,38 @@ def test_distrust_flows_to_hosts_that_link_to_blocked_ones(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_unrelated_hosts_change_no_verdict(spark):
+    """A made-up host that links to a trusted and to a blocked one, alone and in a web with many more trusted hosts."""
+    links = "".join(f'<a href="http://{h}/">x</a>' for h in ("bad.net", "good.org", "good.org"))
+    few = [(1, "http://bad.net/es/", None), (2, "http://seed.com/", '<a href="http://torn.org/">x</a>' * 2), (3, "http://torn.org/", links)]
+    many = [(i, f"http://h{i}.com/", None) for i in range(10, 400)]
+    verdicts = [
+        {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        for rows in (few, few + many)
+    ]
+    assert {i: verdicts[1][i] for i in (1, 2, 3)} == verdicts[0] == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_ranks_equal_pagerank_by_matrix(spark):
+    rng = np.random.default_rng(8)
+    hosts = [f"h{i}" for i in range(12)]
+    count = rng.integers(0, 4, (12, 12)) * (rng.random((12, 12)) < 0.3)
+    np.fill_diagonal(count, 0)
+    links = [(hosts[i], hosts[j], int(count[i, j])) for i, j in zip(*np.nonzero(count), strict=True)]
+    seeds = {"h0": True, "h1": True, "h5": False}
+    want = []
+    for trusted, of in ((True, count), (False, count.T)):
+        start = np.array([float(seeds.get(h) is trusted) for h in hosts])
+        along = of / np.maximum(of.sum(1, keepdims=True), 1)
+        want.append(np.linalg.solve(np.eye(12) - url_filter.DAMPING * along.T, (1 - url_filter.DAMPING) * start))
+    ranked = url_filter.propagate(
+        spark.createDataFrame(links, "source string, target string, links long"),
+        spark.createDataFrame(list(seeds.items()), "host string, trusted boolean"),
+    )
+    got = {r.host: (r.trust, r.distrust) for r in ranked.collect()}
+    for i, host in enumerate(hosts):
+        assert got.get(host, (0, 0)) == pytest.approx((want[0][i], want[1][i]), abs=1e-3)
+
+
 def test_digest_is_base32_sha1():
     assert warc.payload_digest(b"") == base64.b32encode(hashlib.sha1(b"").digest()).decode()

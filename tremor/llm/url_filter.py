@@ -26,7 +26,7 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 
-# Share of a rank that moves on along links, and the change at which ranks count as settled.
+# Share of a rank that moves on along links, and the change of a host's rank at which it counts as settled.
 DAMPING, SETTLED, MOST_STEPS = 0.85, 1e-4, 50
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'>\s]+)"""
@@ -62,16 +62,17 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(host, trust, distrust) by personalised PageRank from ``seeds`` of (host, trusted).
 
     A host passes its rank on in proportion to its links; distrust takes
-    links the other way round. Each kind of rank starts as, and returns to,
-    equal shares of its seeds. Hosts that neither reaches are left out.
+    links the other way round. Every seed starts with a rank of 1, and a part
+    of that returns to it at each step, however many seeds there are: hosts
+    that aren't linked with each other don't change each other's ranks. Hosts
+    that neither kind of rank reaches are left out.
     """
     both = links.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
         links.select(F.lit(False), "target", "source", "links")
     )
     out = both.groupBy("trusted", "host").agg(F.sum("links").alias("out"))
     edges = materialize(both.join(out, ["trusted", "host"]).select("trusted", "host", "to", (F.col("links") / F.col("out")).alias("part")))
-    kinds = seeds.groupBy("trusted").agg(F.count("*").alias("n"))
-    start = materialize(seeds.join(kinds, "trusted").select("trusted", "host", (1 / F.col("n")).alias("rank")))
+    start = materialize(seeds.select("trusted", "host", F.lit(1.0).alias("rank")))
     ranks = start
     if not edges.isEmpty():
         for _ in range(MOST_STEPS):
@@ -83,7 +84,7 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
             new = materialize(
                 moved.union(back).union(old).groupBy("trusted", "host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old"))
             )
-            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+            change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
             ranks = new.drop("old")
             if change < SETTLED:
                 break

@@ -77,13 +77,15 @@ def write_chunks(
     order: str = "seq",
     header: bool = True,
     mode: str = "errorifexists",
+    replace: bool = False,
 ) -> None:
     """One CSV file per (key, chunk) holding ``columns`` in ``order``.
 
     ``chunked`` carries ``key``, ``chunk`` and ``order``. Rows are
     hash-partitioned by (route, chunk), so a large key's chunks spread over
     all tasks, and sorted within each task so every file lists its rows in
-    order; the order column need not be written.
+    order; the order column need not be written. With ``replace=True`` only the
+    chunks present in ``chunked`` are overwritten.
     """
     out = (
         with_route(chunked, key)
@@ -91,7 +93,10 @@ def write_chunks(
         .sortWithinPartitions(ROUTE, "chunk", order)
         .select(*columns, ROUTE, "chunk")
     )
-    _csv_writer(out, header, mode).partitionBy(ROUTE, "chunk").csv(path)
+    writer = _csv_writer(out, header, "overwrite" if replace else mode).partitionBy(ROUTE, "chunk")
+    if replace:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.csv(path)
 
 
 def write_numbered_files(

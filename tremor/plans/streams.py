@@ -23,7 +23,7 @@ from tremor.sources.workspace import fresh_dir, materialize
 from tremor.streaming.keyed import read_keyed_table, start_keyed_table
 from tremor.streaming.runs import drain, run_until
 from tremor.streaming.sinks import read_sink, start_sink
-from tremor.streaming.sources import stream_csv, stream_table
+from tremor.streaming.sources import files_taken, stream_csv, stream_table
 
 DEFAULT_KEYS = ("AK4729", "AL2648")
 # Files of a table taken per micro-batch when a table is read as a stream; a
@@ -153,48 +153,38 @@ def stream_bounded_run(
     return report
 
 
-def _batch_reporter(report: dict):
-    def record(batch: DataFrame, batch_id: int) -> None:
-        # One small aggregate per micro-batch: its file and row counts. A
-        # batch takes a bounded number of files, so the set of names is small.
-        stats = batch.agg(
-            F.size(F.collect_set("__file")).alias("files"), F.count(F.lit(1)).alias("rows")
-        ).first()
-        if stats.rows:
-            report[batch_id] = (stats.files, stats.rows)
-
-    return record
-
-
 def stream_rate_limited(
     spark: SparkSession, folder: str, files_per_batch: int = 8, pause: str | None = None
 ) -> DataFrame:
     """A backlog of chunk files ingested at most ``files_per_batch`` files per micro-batch,
-    optionally pausing between triggers; one report row per non-empty batch.
+    optionally pausing between triggers; one report row per batch with rows.
 
-    Each batch reports the distinct files and the rows it took; a batch
-    that is run again after a failure replaces its earlier report.
+    The readings go to a checkpointed sink. The report joins the rows found
+    there with the source's own log of which batch took which file, so it is
+    complete after a restart too.
     """
     work = fresh_dir(spark, "stream-rate")
     write_chunk_files(readings(spark, folder), f"{work}/chunks")
-    rows = stream_csv(spark, f"{work}/chunks", max_files=files_per_batch).select(
-        "pid", F.col("_metadata.file_path").alias("__file")
-    )
-    report: dict[int, tuple[int, int]] = {}
-    w = rows.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(
-        _batch_reporter(report)
-    )
+    rows = stream_csv(spark, f"{work}/chunks", max_files=files_per_batch).select("*", F.col("_metadata.file_path").alias("file"))
+    query = start_sink(rows, f"{work}/sink", f"{work}/checkpoint", "parquet", source=f"{work}/chunks", interval=pause)
     if pause:
-        q = w.trigger(processingTime=pause).start()
         try:
-            q.processAllAvailable()
+            query.processAllAvailable()
         finally:
-            q.stop()
+            query.stop()
     else:
-        drain([w.trigger(availableNow=True).start()])
-    return spark.createDataFrame(
-        [(b, f, r) for b, (f, r) in sorted(report.items())],
-        "batch_id BIGINT, n_files BIGINT, n_rows BIGINT",
+        drain([query])
+    return batch_report(spark, f"{work}/sink", f"{work}/checkpoint")
+
+
+def batch_report(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """Files and rows of each micro-batch that appended rows, with the ``file`` of each, to a Parquet sink."""
+    per_file = read_sink(spark, sink, "file STRING", "parquet").groupBy("file").agg(F.count("*").alias("n"))
+    return (
+        files_taken(spark, checkpoint)
+        .join(per_file, "file")
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("n_files"), F.sum("n").alias("n_rows"))
     )
 
 

@@ -66,9 +66,10 @@ def infer_csv_schema(
 ) -> T.StructType:
     """Column names from the header and types inferred from the values.
 
-    Integral columns are widened to BIGINT and fractional ones to DOUBLE,
+    Integral columns are widened to BIGINT and others of numbers to DOUBLE,
     so the schema does not change as the data grows; ``text_columns`` stay
-    STRING even where every value looks numeric. ``sampling_ratio`` below
+    STRING even where every value looks numeric. Columns without any value
+    are DOUBLE too, unless they are ``text_columns``. ``sampling_ratio`` below
     1 infers from a sample, which keeps the extra pass cheap on large inputs.
     """
     inferred = (
@@ -80,6 +81,9 @@ def infer_csv_schema(
         .schema
     )
     text = set(text_columns)
+    # Spark takes a column without values for text; only those that look like text are read again.
+    unsure = [f.name for f in inferred.fields if isinstance(f.dataType, T.StringType) and f.name not in text]
+    filled = read_csv(spark, path, inferred).agg(*(F.count(F.col(f"`{c}`")).alias(c) for c in unsure)).first() if unsure else {}
     fields = []
     for f in inferred.fields:
         t = f.dataType
@@ -87,7 +91,7 @@ def infer_csv_schema(
             t = T.StringType()
         elif isinstance(t, (T.ByteType, T.ShortType, T.IntegerType)):
             t = T.LongType()
-        elif isinstance(t, T.FloatType):
+        elif isinstance(t, (T.FloatType, T.DecimalType)) or (f.name in unsure and not filled[f.name]):
             t = T.DoubleType()
         fields.append(T.StructField(f.name, t, True))
     return T.StructType(fields)

@@ -2,7 +2,7 @@
 
 Paths may live on any file system the cluster reads (HDFS, object stores,
 a shared mount), so these helpers go through the session's Hadoop
-configuration rather than Python's ``os``. They only inspect paths and
+configuration rather than Python's ``os``. They inspect and remove paths and
 write small marker files; bulk data always moves through Spark jobs.
 """
 
@@ -82,6 +82,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder with all that is in it. Only for what the caller made itself in the same run."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def is_within(inner: str, outer: str) -> bool:
     """True when qualified path ``inner`` equals ``outer`` or lies below it."""
     return inner == outer or inner.startswith(outer + "/")

@@ -118,3 +118,15 @@ def stream_table(
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def files_taken(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(batch_id, file): the files each micro-batch took, from the log that the file source keeps in its checkpoint.
+
+    ``file`` is written as in ``_metadata.file_path``.
+    """
+    entries = spark.read.text(f"{checkpoint}/sources/0").where(F.startswith("value", F.lit("{")))
+    found = entries.select(F.from_json("value", "path STRING, batchId BIGINT").alias("e"))
+    # When the log is compacted, an entry can stand in two files.
+    path = F.regexp_replace("e.path", "^file:///", "file:/")
+    return found.select(F.col("e.batchId").alias("batch_id"), path.alias("file")).distinct()

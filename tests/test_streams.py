@@ -10,6 +10,7 @@ from tremor.plans import magnitude as mag
 from tremor.plans import quality, series, streams
 from tremor.sources.tables import readings
 from tremor.streaming.runs import drain
+from tremor.streaming.snapshots import read_snapshot, start_snapshots
 from tremor.streaming.sinks import SinkCheckpointMismatch, read_sink, start_sink
 from tremor.streaming.sources import stream_csv
 
@@ -322,3 +323,14 @@ def test_rate_limited_with_a_pause_between_triggers(spark, tmp_path):
     batches = got.orderBy("batch_id").collect()
     assert sum(r.n_files for r in batches) == 3 and sum(r.n_rows for r in batches) == 30
     assert all(r.n_files <= 2 for r in batches)
+
+
+def test_count_table_stores_one_row_per_key(spark, tmp_path):
+    """Made-up readings arrive three times; the table then has one row per key, a restart goes on counting."""
+    path = str(tmp_path / "in")
+    for pids in (["a", "b", None], ["a"], ["c", None, "a"]):
+        spark.createDataFrame([(p,) for p in pids], "pid string").write.mode("append").parquet(path)
+        counts = spark.readStream.schema("pid string").parquet(path).groupBy("pid").count()
+        drain([start_snapshots(counts, str(tmp_path / "table"), str(tmp_path / "checkpoint"))])
+    rows = read_snapshot(spark, str(tmp_path / "table"), "pid string, count long").collect()
+    assert sorted(map(tuple, rows), key=repr) == [("a", 3), ("b", 1), ("c", 1), (None, 2)]

@@ -25,7 +25,7 @@ from tremor.functions.readings import (
     time_ms,
 )
 from tremor.operators.chunks import select_keys
-from tremor.operators.ordered import nth_smallest, value_histogram
+from tremor.operators.ordered import nth_smallest, value_bucket, value_histogram
 from tremor.sources.tables import readings
 from tremor.sources.workspace import materialize
 
@@ -138,18 +138,23 @@ FROM accel_readings WHERE pid IS NOT NULL GROUP BY pid
 def magnitude_median_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median finite magnitude per pid: the value at ascending rank ceil(n_mag / 2).
 
-    Computed by counting magnitudes per value bucket and sorting only the
-    bucket that holds the median, never a whole participant. The value
-    histogram is read by three branches, so it is computed once and
-    checkpointed.
+    Magnitudes are first counted in narrow bands, which shuffles only a small
+    table. That tells which band holds the median and at which rank, and only
+    readings of that band are then shuffled and put in order.
     """
-    mags = _keyed_mags(spark, folder).select("pid", finite_or_null("mag").alias("mag"))
-    hist = materialize(value_histogram(mags, "pid", "mag"))
-    counts = hist.groupBy("pid").agg(
-        F.coalesce(F.sum(F.when(F.col("mag").isNotNull(), F.col("__m"))), F.lit(0)).alias("n_mag")
+    mags = _keyed_mags(spark, folder).select("pid", finite_or_null("mag").alias("mag")).withColumn("band", value_bucket("mag", 12))
+    bands = materialize(mags.groupBy("pid", "band").agg(F.count("mag").alias("n")))
+    counts = bands.groupBy("pid").agg(F.sum("n").alias("n_mag"))
+    earlier = Window.partitionBy("pid").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.ceil(F.col("n_mag") / 2) - F.coalesce("before", F.lit(0))
+    middle = (
+        bands.withColumn("before", F.sum("n").over(earlier))
+        .join(counts, "pid")
+        .select("pid", "band", "n", rank.alias("rank"))
+        .where("rank > 0 AND rank <= n")
     )
-    targets = counts.select("pid", F.ceil(F.col("n_mag") / 2).alias("rank"))
-    medians = nth_smallest(hist.where(F.col("mag").isNotNull()), "pid", "mag", targets, name="median_mag")
+    near = mags.join(middle.select("pid", "band"), ["pid", "band"], "left_semi")
+    medians = nth_smallest(value_histogram(near, "pid", "mag"), "pid", "mag", middle.select("pid", "rank"), name="median_mag")
     return counts.join(medians, "pid", "left").select("pid", "n_mag", "median_mag")
 
 

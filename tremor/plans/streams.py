@@ -23,6 +23,7 @@ from tremor.sources.workspace import fresh_dir, materialize
 from tremor.streaming.keyed import read_keyed_table, start_keyed_table
 from tremor.streaming.runs import drain, run_until
 from tremor.streaming.sinks import read_sink, start_sink
+from tremor.streaming.snapshots import read_snapshot, start_snapshots
 from tremor.streaming.sources import files_taken, stream_csv, stream_table
 
 DEFAULT_KEYS = ("AK4729", "AL2648")
@@ -283,13 +284,8 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rows_per_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """A per-pid reading count table merged from the reading stream each micro-batch."""
+    """A table with one row per pid and its number of readings, brought up to date with each micro-batch."""
     work = fresh_dir(spark, "stream-counts")
-    agg = (
-        stream_table(spark, folder, READINGS, TABLE_FILES_PER_BATCH)
-        .groupBy("pid")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    drain([start_keyed_table(agg, f"{work}/table", f"{work}/checkpoint")])
-    return read_keyed_table(spark, f"{work}/table", ["pid"], "pid STRING, n BIGINT")
-
+    counts = stream_table(spark, folder, READINGS, TABLE_FILES_PER_BATCH).groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
+    drain([start_snapshots(counts, f"{work}/table", f"{work}/checkpoint")])
+    return read_snapshot(spark, f"{work}/table", "pid STRING, n BIGINT")

@@ -4,9 +4,10 @@ A mix gives every document a rate: how often it is taken on average. Of all
 rates that give a source's target in words, entropy balancing picks those
 closest to taking everything once. They have the form exp(b * size), up to the
 most copies allowed: a source that is to grow repeats its long documents more
-often, one that is to shrink loses them first. The words given rise with b, so
-a few aggregates over the sizes that documents have enclose it. Rates then
-become whole copies.
+often, one that is to shrink loses them first. The b of a source minimises the
+convex dual of that problem, whose gradient is the words given minus the target.
+Newton steps find it, each an aggregate over the sizes that documents have.
+Rates then become whole copies.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from tremor.sources.tables import load_table
 from tremor.sources.workspace import materialize
 
 # The search for b stops when no source is further from its target than this share of it.
-# Each step cuts the range of b into so many parts and goes on with one.
 TOLERANCE = 1e-6
-MOST_STEPS, RANGES = 16, 32
+MOST_STEPS = 50
 
 # Exchanges between two documents of a source that bring its words closer to the target.
 EXCHANGES = 4
@@ -72,30 +72,38 @@ def balanced_rates(sizes: DataFrame, sources: DataFrame, most: float) -> DataFra
     growth = F.col("target") / F.col("words")
     furthest = F.when(growth > 1, F.lit(math.log(most))).otherwise(F.log(growth)) * mean / F.col("smallest")
     smallest = sizes.where("size > 0").groupBy("source").agg(F.min("size").alias("smallest"))
-    state = materialize(
+    state = (
         sources.where("target > 0")
         .join(smallest, "source")
         .select("source", mean.alias("mean"), "target", F.least(furthest, F.lit(0.0)).alias("low"), F.greatest(furthest, F.lit(0.0)).alias("high"))
+        .withColumn("b", F.lit(0.0))
     )
-    part = (F.col("high") - F.col("low")) / RANGES
+    tilt = F.col("size") / F.col("mean")
+    rate = F.least(F.lit(most), F.exp(F.col("b") * tilt))
+    words = F.col("n") * F.col("size") * rate
     for _ in range(MOST_STEPS):
-        rates = [F.least(F.lit(most), F.exp((F.col("low") + k * part) * F.col("size") / F.col("mean"))) for k in range(RANGES + 1)]
         given = (
             sizes.join(state, "source")
             .groupBy("source")
-            .agg(F.array(*(F.sum(F.col("n") * F.col("size") * rate) for rate in rates)).alias("given"))
+            .agg(F.sum(words).alias("given"), F.sum(F.when(rate < most, words * tilt).otherwise(0.0)).alias("slope"))
         )
-        below = F.size(F.filter("given", lambda words: words <= F.col("target")))
+        off = F.abs(F.col("given") / F.col("target") - 1)
         state = materialize(
             state.join(given, "source")
-            .withColumn("k", F.least(F.greatest(below, F.lit(1)), F.lit(RANGES)))
-            .withColumn("off", (F.get("given", F.col("k")) - F.get("given", F.col("k") - 1)) / F.col("target"))
-            .select("source", "mean", "target", (F.col("low") + (F.col("k") - 1) * part).alias("low"), (F.col("low") + F.col("k") * part).alias("high"), "off")
+            .withColumn("off", off)
+            .withColumn("low", F.when(F.col("given") <= F.col("target"), F.col("b")).otherwise(F.col("low")))
+            .withColumn("high", F.when(F.col("given") > F.col("target"), F.col("b")).otherwise(F.col("high")))
         )
         if (state.agg(F.max("off")).first()[0] or 0.0) < TOLERANCE:
             break
-        state = state.drop("off")
-    return state.select("source", "mean", ((F.col("low") + F.col("high")) / 2).alias("b"))
+        # The step is taken on the logarithm of the words, which is closer to a straight line. One that leaves
+        # the range where b must lie is replaced by the middle of that range.
+        step = F.when(F.col("slope") > 0, F.log(F.col("target") / F.col("given")) * F.col("given") / F.col("slope"))
+        newton = F.col("b") + step
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        moved = F.when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+        state = state.select("source", "mean", "target", "low", "high", F.when(F.col("off") < TOLERANCE, F.col("b")).otherwise(moved).alias("b"))
+    return state.select("source", "mean", "b")
 
 
 def _exchanged(docs: DataFrame, most: int) -> DataFrame:

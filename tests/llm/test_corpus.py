@@ -5,6 +5,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -44,6 +45,22 @@ def test_look_up_finds_texts_of_another_table(spark):
     assert {r.id: r.keep_id for r in found.collect()} == {9: 1, 10: None}
 
 
+def test_owners_compare_texts_whose_hashes_collide():
+    """Made-up rows of two buckets, in which different texts share a hash, over several batches."""
+    rows = [(0, 5, b"b", 7, 1), (0, 5, b"a", 3, 2), (0, 5, b"b", 4, 1), (0, 6, b"a", exact_index.NO_ID, 1), (1, 6, b"a", 2, 1)]
+    frames = [pd.DataFrame(part, columns=["bucket", "hash", "text", "id", "n"]) for part in (rows[:2], rows[2:3], rows[3:])]
+    found = pd.concat(exact_index._chained(frames)).drop(columns="text_sha256")
+    assert found.astype(object).values.tolist() == [[0, 5, 0, 3, 2], [0, 5, 1, 4, 2], [0, 6, 0, exact_index.NO_ID, 1], [1, 6, 0, 2, 1]]
+
+
+def test_texts_in_many_buckets_are_found(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 60}") for i in range(100)], "doc_id long, text string")
+    index = fresh_dir(spark, "index")
+    entries = exact_index.write_index(docs, index, capacity=5)
+    assert entries.select("bucket").distinct().count() > 8
+    assert all(r.keep_id == r.id % 60 and r.group_size == 1 + (r.keep_id < 40) for r in exact_index.look_up(docs, index).collect())
+
+
 def test_mix_meets_targets_again_and_again(spark, folder):
     rows = mixing.mix_of_table(spark, folder).toPandas()
     assert (rows.taken <= 3 * rows["size"]).all()

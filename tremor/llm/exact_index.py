@@ -4,32 +4,44 @@ Every different text has one entry, found by the 64-bit hash of its
 normalised form. Entries live in buckets that each own a range of hashes. A
 directory names the bucket of every hash prefix; while a bucket would hold
 too many entries, the directory doubles and the bucket splits in two. Each
-bucket is written by one task, which chains the entries whose hashes
-collide. The files stay valid for later tables: ``look_up`` finds which of
-their texts the index holds already.
+bucket belongs to one task. It receives the texts of its range, compares the
+bytes of those whose hashes are equal, and chains the different ones. The
+files stay valid for later tables: ``look_up`` finds which of their texts the
+index holds already.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremor.llm.texts import plain_spaces
 from tremor.sources.tables import load_table
-from tremor.sources.workspace import fresh_dir
+from tremor.sources.workspace import fresh_dir, materialize
 
 # The directory has at most two to the power of so many prefixes, so that it always fits in memory.
 MOST_BITS = 16
 
+# Stands for a missing id while texts are on their way.
+NO_ID = 2**63 - 1
+
+ENTRIES = "hash long, chain int, text_sha256 string, keep_id long, group_size long, bucket int"
+
 
 def normalised_sha256(text: str | Column) -> Column:
     """SHA-256, in lower-case hex, of the text with every run of white space as one space."""
     return F.sha2(plain_spaces(text), 256)
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = docs.select(F.col(id_col).alias("id"), plain_spaces(F.col(text_col)).alias("text"))
-    return text.withColumn("hash", F.xxhash64("text"))
+def text_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, hash, text_sha256) of every row, written once."""
+    text = plain_spaces(F.col(text_col))
+    keys = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    return materialize(keys.select("id", F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("text_sha256")))
 
 
 def prefix(hash_: str | Column, bits: int) -> Column:
@@ -65,37 +77,70 @@ def directory(counts: dict[int, int], capacity: int) -> tuple[int, list[int]]:
     return bits, [number[b] for b in owner]
 
 
+def _merged(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Copies that lie near each other as one row, so that a text which very many rows share is sent a few times only."""
+    for f in frames:
+        yield f.groupby(["bucket", "hash", "text"], sort=False, as_index=False).agg(id=("id", "min"), n=("n", "sum"))
+
+
+def _chained(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One entry for each different text of a stream in order of hashes."""
+    at: tuple | None = None
+    chain: dict[bytes, tuple[int, int]] = {}
+
+    def entries() -> list[tuple]:
+        return [(*at, i, hashlib.sha256(text).hexdigest(), *chain[text]) for i, text in enumerate(sorted(chain))]
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["bucket", "hash", "chain", "text_sha256", "keep_id", "group_size"])
+
+    for f in frames:
+        done = []
+        for bucket, hash_, text, id_, n in f.itertuples(index=False):
+            if at != (bucket, hash_):
+                done += entries() if chain else []
+                at, chain = (bucket, hash_), {}
+            least, count = chain.get(text, (NO_ID, 0))
+            chain[text] = min(least, id_), count + n
+        yield frame(done)
+    if chain:
+        yield frame(entries())
+
+
 def write_index(
-    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 50_000
+    docs: DataFrame,
+    folder: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    capacity: int = 20_000,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Write the index of all texts of ``docs`` below ``folder``, which must not exist, and return its entries.
 
     An entry has ``hash``, ``chain`` (its place among entries of that hash),
     ``text_sha256``, ``keep_id`` (the smallest id with the text, null if none
-    has an id) and ``group_size``. Texts are grouped by their bytes, not only
-    by hashes; each task merges the copies it meets before anything is sent,
-    so a text that a third of all rows share costs no more than others.
+    has an id) and ``group_size``. Ids are whole numbers. Copies are merged
+    where they are read, so a text that a third of all rows share costs its
+    owner no more than others. ``keys`` are the ``text_keys`` of ``docs``, if
+    they are at hand.
     """
     spark = docs.sparkSession
-    entries = (
-        _keyed(docs, id_col, text_col)
-        .groupBy("hash", "text")
-        .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
-    entries.write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
-    counts = entries.groupBy(prefix("hash", MOST_BITS).alias("prefix")).count().collect()
+    keys = text_keys(docs, id_col, text_col) if keys is None else keys
+    counts = keys.select("hash").distinct().groupBy(prefix("hash", MOST_BITS).alias("prefix")).count().collect()
     bits, buckets = directory({r["prefix"]: r["count"] for r in counts}, capacity)
     rows = spark.createDataFrame(list(enumerate(buckets)), "prefix int, bucket int")
     rows.coalesce(1).write.parquet(f"{folder}/directory")
-    in_order = Window.partitionBy("bucket", "hash").orderBy("text_sha256")
+    texts = docs.select(plain_spaces(F.col(text_col)).alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"))
     (
-        entries.withColumn("prefix", prefix("hash", bits))
+        texts.withColumn("hash", F.xxhash64("text"))
+        .withColumn("prefix", prefix("hash", bits))
         .join(F.broadcast(rows), "prefix")
-        .drop("prefix")
+        .select("bucket", "hash", F.col("text").cast("binary"), "id", F.lit(1).cast("long").alias("n"))
+        .mapInPandas(_merged, "bucket int, hash long, text binary, id long, n long")
         .repartition(max(buckets) + 1, "bucket")
-        .withColumn("chain", F.row_number().over(in_order) - 1)
+        .sortWithinPartitions("bucket", "hash")
+        .mapInPandas(_chained, ENTRIES)
+        .withColumn("keep_id", F.when(F.col("keep_id") != NO_ID, F.col("keep_id")))
         .write.partitionBy("bucket")
         .parquet(f"{folder}/buckets")
     )
@@ -103,15 +148,22 @@ def write_index(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of an index, of which there may be none."""
-    schema = spark.read.parquet(f"{folder}/entries").schema.add("chain", "integer").add("bucket", "integer")
-    return spark.read.schema(schema).parquet(f"{folder}/buckets").drop("bucket")
+    """The entries of an index, of which there may be none, with the bucket of each."""
+    return spark.read.schema(ENTRIES).parquet(f"{folder}/buckets")
 
 
-def look_up(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: id, ``text_sha256`` and the index entry with its text, else nulls."""
-    keys = _keyed(docs, id_col, text_col).select("id", "hash", F.sha2("text", 256).alias("text_sha256"))
-    return keys.join(read_index(docs.sparkSession, folder), ["hash", "text_sha256"], "left")
+def look_up(
+    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", keys: DataFrame | None = None
+) -> DataFrame:
+    """One row for each row of ``docs``: id, ``text_sha256`` and the index entry with its text, else nulls.
+
+    The directory names the bucket in which a text must be; buckets that no
+    text leads to are not read.
+    """
+    keys = text_keys(docs, id_col, text_col) if keys is None else keys
+    rows = docs.sparkSession.read.parquet(f"{folder}/directory")
+    placed = keys.withColumn("prefix", prefix("hash", rows.count().bit_length() - 1)).join(F.broadcast(rows), "prefix").drop("prefix")
+    return placed.join(read_index(docs.sparkSession, folder), ["bucket", "hash", "text_sha256"], "left")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,8 +175,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     that all lack an id, one is kept. Other columns are ignored.
     """
     folder = fresh_dir(docs.sparkSession, "exact-index")
-    write_index(docs, folder, id_col, text_col)
-    found = look_up(docs, folder, id_col, text_col)
+    keys = text_keys(docs, id_col, text_col)
+    write_index(docs, folder, id_col, text_col, keys=keys)
+    found = look_up(docs, folder, keys=keys)
     least = found.where(F.col("id").eqNullSafe(F.col("keep_id")))
     one = Window.partitionBy("id", "text_sha256").orderBy("hash")
     first = least.withColumn("kept", F.row_number().over(one) == 1)

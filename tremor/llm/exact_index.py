@@ -26,6 +26,9 @@ from tremor.sources.workspace import fresh_dir, materialize
 # The directory has at most two to the power of so many prefixes, so that it always fits in memory.
 MOST_BITS = 16
 
+# Rows among which copies are merged before they are sent. Few at once keep buffers of long texts small.
+MERGED_ROWS = 1000
+
 # Stands for a missing id while texts are on their way.
 NO_ID = 2**63 - 1
 
@@ -80,7 +83,12 @@ def directory(counts: dict[int, int], capacity: int) -> tuple[int, list[int]]:
 def _merged(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Copies that lie near each other as one row, so that a text which very many rows share is sent a few times only."""
     for f in frames:
-        yield f.groupby(["bucket", "hash", "text"], sort=False, as_index=False).agg(id=("id", "min"), n=("n", "sum"))
+        for start in range(0, len(f), MERGED_ROWS):
+            found: dict[tuple, tuple[int, int]] = {}
+            for bucket, hash_, text, id_, n in f.iloc[start : start + MERGED_ROWS].itertuples(index=False):
+                least, count = found.get((bucket, hash_, text), (NO_ID, 0))
+                found[bucket, hash_, text] = min(least, id_), count + n
+            yield pd.DataFrame([(*key, *value) for key, value in found.items()], columns=f.columns)
 
 
 def _chained(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -94,14 +94,14 @@ def test_lattice_points_are_nearest():
     assert np.linalg.norm(x - points / 2, axis=1).max() <= 1 + 1e-9
 
 
-@pytest.mark.parametrize("noise", [0.02, 0.05])
-def test_vector_links_match_brute_force(spark, noise):
+@pytest.mark.parametrize("noise, number", [(0.02, "double"), (0.05, "double"), (0.05, "float")])
+def test_vector_links_match_brute_force(spark, noise, number):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((150, 64))
     x = np.vstack([base, base[:60] + noise * rng.standard_normal((60, 64)), base[:5], base[:1]])
     rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
     odd = [(500, None), (501, [0.0] * 64), (502, [float("nan")] * 64), (503, [None, 1.0]), (504, []), (None, base[0].tolist()), (505, [1.0, 2.0])]
-    frame = spark.createDataFrame(rows + [(*r, 0) for r in odd], "vec_id long, embedding array<double>, id int")
+    frame = spark.createDataFrame(rows + [(*r, 0) for r in odd], f"vec_id long, embedding array<{number}>, id int")
     got = {r.vec_id: r for r in near_vectors(frame).collect()}
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     near = unit @ unit.T >= 0.9
@@ -111,3 +111,13 @@ def test_vector_links_match_brute_force(spark, noise):
         assert got[i].kept == (got[i].component_id == i)
     assert all(got[i].n_links == 0 and got[i].kept for i in range(500, 506))
     assert got[None].component_id is None
+
+
+def test_vectors_that_share_an_id_are_told_apart(spark):
+    """Made-up vectors: two different ones have id 1, and each has a near one of its own."""
+    a, b = np.eye(8)[0], np.eye(8)[1]
+    rows = [(1, a), (1, b), (2, a + 0.01 * b), (3, b + 0.01 * a), (3, b + 0.01 * a)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    got = sorted((r.vec_id, r.component_id) for r in near_vectors(frame).collect())
+    assert got == [(1, 1), (1, 1), (2, 1), (3, 1), (3, 1)]
+    assert near_vectors(frame.limit(0)).count() == 0

@@ -81,21 +81,15 @@ def cell_keys(unit: np.ndarray, tables: int, width: float, probes: int, seed: in
     return out
 
 
-def _unit(vectors: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and unit rows of the vectors, one pair of arrays for each vector length."""
+def _unit(vectors: pd.Series, number: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and unit rows, in double precision, of vectors stored as bytes: one pair of arrays for each length."""
     lengths = vectors.str.len().to_numpy()
     for n in np.unique(lengths):
         at = np.flatnonzero(lengths == n)
-        rows = np.frombuffer(b"".join(vectors.iloc[at]), np.float64).reshape(len(at), -1)
+        rows = np.frombuffer(b"".join(vectors.iloc[at]), number).astype(np.float64).reshape(len(at), -1)
         yield at, rows / np.linalg.norm(rows / np.abs(rows).max(1)[:, None], axis=1)[:, None] / np.abs(rows).max(1)[:, None]
 
 
-def _as_bytes(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for f in frames:
-        f["vector"] = [np.asarray(v, np.float64).tobytes() for v in f["vector"]]
-        yield f
-
-
 def near_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -122,8 +116,14 @@ def near_vectors(
     vectors of different lengths do not link. Equal vectors are compared once
     and counted as often as they occur. Rows that share an id share their
     links. Other columns are ignored.
+
+    Cells are dealt out as numbers of rows and cells; the vectors join them
+    once, in the precision they are stored in.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    number = np.float32 if single else np.float64
+    vector = F.col(vector_col).cast("array<float>" if single else "array<double>")
+    rows = vectors.select(F.col(id_col).alias("id"), vector.alias("vector"))
     usable = (
         F.col("id").isNotNull()
         & F.coalesce(F.size("vector") > 0, F.lit(False))
@@ -131,27 +131,35 @@ def near_vectors(
         & F.exists("vector", lambda x: x != 0)
     )
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
-    distinct = (
-        rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(
+        rows.where("vector is not null")
+        .groupBy("vector")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumn("row", F.monotonically_increasing_id())
     )
 
+    def packed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            yield f.assign(vector=[np.asarray(v, number).tobytes() for v in f["vector"]])
+
     def to_cells(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in _as_bytes(frames):
-            for at, unit in _unit(f["vector"]):
-                part = f.iloc[at]
-                keys = cell_keys(unit, tables, width, probes).reshape(len(at), -1)
-                for k in range(keys.shape[1]):
-                    yield part.assign(cell=keys[:, k] + unit.shape[1])
+        for f in packed(frames):
+            for at, unit in _unit(f["vector"], number):
+                keys = cell_keys(unit, tables, width, probes).reshape(len(at), -1) + unit.shape[1]
+                yield pd.DataFrame({"row": np.repeat(f["row"].to_numpy()[at], keys.shape[1]), "cell": keys.ravel()})
 
     def linked(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in runs(frames, ["cell", "cell_a", "cell_b"]):
             if len(cell) > 1:
-                yield from _links_in_cell(cell, threshold, lambda unit: cell_keys(unit, tables, width, probes))
+                ((_, unit),) = _unit(cell["vector"], number)
+                yield from _links_in_cell(cell, unit, threshold, lambda unit: cell_keys(unit, tables, width, probes))
 
-    cells = materialize(distinct.mapInPandas(to_cells, "id long, vector binary, copies long, cell long"))
+    cells = materialize(distinct.select("row", "vector").mapInPandas(to_cells, "row long, cell long"))
     where = ["cell", "cell_a", "cell_b"]
     found = materialize(
-        split_groups(cells, "cell", F.xxhash64("id"), F.lit(1), 2 * BLOCK_ROWS)
+        split_groups(cells, "cell", F.xxhash64("row"), F.lit(1), 2 * BLOCK_ROWS)
+        .join(distinct.mapInPandas(packed, "vector binary, id long, copies long, row long"), "row")
+        .drop("row")
         .repartition(*where)
         .sortWithinPartitions(*where)
         .mapInPandas(linked, "id long, links long, least long")
@@ -175,7 +183,7 @@ def near_vectors(
     )
 
 
-def _links_in_cell(cell: pd.DataFrame, threshold: float, keys_of) -> Iterator[pd.DataFrame]:
+def _links_in_cell(cell: pd.DataFrame, unit: np.ndarray, threshold: float, keys_of) -> Iterator[pd.DataFrame]:
     """Links among one cell's vectors: how many each gains here, and the smallest id it reaches.
 
     A pair may meet in several cells; it is counted only in the one with the
@@ -183,7 +191,6 @@ def _links_in_cell(cell: pd.DataFrame, threshold: float, keys_of) -> Iterator[pd
     """
     here, first, second = (int(cell[k].iloc[0]) for k in ("cell", "cell_a", "cell_b"))
     ids, copies, block = (cell[k].to_numpy() for k in ("id", "copies", "block"))
-    ((_, unit),) = _unit(cell["vector"])
     left = np.flatnonzero(block == first)
     right = np.flatnonzero(block == second)
     gained = np.zeros(len(ids), np.int64)

@@ -81,11 +81,24 @@ def test_samples_agree_as_often_as_texts_are_similar():
         w = [dict(zip(x[0].tolist(), x[1] * x[2], strict=True)) for x in bags]
         low = sum(min(w[0].get(k, 0), w[1].get(k, 0)) for k in {*w[0], *w[1]})
         similar.append(low / (sum(w[0].values()) + sum(w[1].values()) - low))
-        assert bool(len(similar_pairs(bags, similar[-1] - 1e-6)[0]))
-        assert not len(similar_pairs(bags, similar[-1] + 1e-6)[0])
+        assert sum(len(i) for i, _ in similar_pairs(bags, similar[-1] - 1e-6)) == 1
+        assert sum(len(i) for i, _ in similar_pairs(bags, similar[-1] + 1e-6)) == 0
     assert abs(np.mean(agreed) - np.mean(similar)) < 0.03
 
 
+def test_pairs_of_many_texts_come_in_pieces():
+    """600 made-up texts, of which every third says the same as one of the first 100, a word aside."""
+    rng = np.random.default_rng(5)
+    vocabulary = Vocabulary({})
+    texts = [_words(rng, 60) for _ in range(600)]
+    want = set()
+    for i in range(102, 600, 3):
+        texts[i] = [*texts[i % 100][:-1], f"end{i}"]
+        want |= {(j, i) for j in range(i) if j % 100 == i % 100 and (j < 100 or j % 3 == 0)}
+    bags = [shingles(vocabulary.words(" ".join(t)), vocabulary) for t in texts]
+    assert {(int(a), int(b)) for i, j in similar_pairs(bags, 0.8) for a, b in zip(i, j, strict=True)} == want
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(2).uniform(-2, 2, (500, 8))
     points = nearest_e8(x)

@@ -46,6 +46,9 @@ BLOCK = 4096
 # Characters (and 2,000 more for each text) compared at once within a group.
 CELL_CHARS = 6_000_000
 
+# Texts of a cell that are compared with the others at once.
+PIECE = 256
+
 _CACHED_WORDS = 400_000
 
 
@@ -319,19 +322,26 @@ def _similar(common: dict[int, float], threshold: float):
                 continue
             cell = cell.sort_values("id")
             bags = [shingles(vocabulary.words(text), vocabulary) for text in cell["text"]]
-            i, j = similar_pairs(bags, threshold)
-            if len(i):
-                ids = cell["id"].to_numpy()
-                least = local_components(len(ids), i, j)
-                moved = least != np.arange(len(ids))
-                yield pd.DataFrame({"id": ids[moved], "to": ids[least[moved]]})
+            ids = cell["id"].to_numpy()
+            linked, to = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for i, j in similar_pairs(bags, threshold):
+                # At most one link for each text is carried on, however many there are.
+                least = local_components(len(ids), np.concatenate([linked, i]), np.concatenate([to, j]))
+                linked = np.flatnonzero(least != np.arange(len(ids)))
+                to = least[linked]
+            if len(linked):
+                yield pd.DataFrame({"id": ids[linked], "to": ids[to]})
 
     return run
 
 
-def similar_pairs(bags: list[tuple[np.ndarray, np.ndarray, np.ndarray]], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(
+    bags: list[tuple[np.ndarray, np.ndarray, np.ndarray]], threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of bags (hash, occurrences, rarity) whose weighted Jaccard similarity reaches ``threshold``.
 
+    They come in pieces, each with the pairs of ``PIECE`` bags and those after them.
+
     An occurrence is an element of its own (the second "of" of a text is
     found in every text with two), so the weight two texts share is a sum
     over common elements, and one matrix product gives it for all pairs.
@@ -348,7 +358,7 @@ def similar_pairs(bags: list[tuple[np.ndarray, np.ndarray, np.ndarray]], thresho
     _, place, counts = np.unique(key, return_inverse=True, return_counts=True)
     common = counts[place] > 1
     if not common.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return
     _, column = np.unique(place[common], return_inverse=True)
     row, root = row[common], np.sqrt(weight[common])
     order = np.argsort(column, kind="stable")
@@ -358,11 +368,14 @@ def similar_pairs(bags: list[tuple[np.ndarray, np.ndarray, np.ndarray]], thresho
         at = slice(*np.searchsorted(column, [start, start + 2048]))
         part = np.zeros((len(bags), min(2048, column[-1] + 1 - start)))
         part[row[at], column[at] - start] = root[at]
-        shared += part @ part.T
-    i, j = np.nonzero(np.triu(shared, 1))
-    joint = shared[i, j]
-    alike = joint >= threshold * (total[i] + total[j] - joint) - 1e-9
-    return i[alike], j[alike]
+        for top in range(0, len(bags), PIECE):
+            shared[top : top + PIECE, top:] += part[top : top + PIECE] @ part[top:].T
+    for top in range(0, len(bags), PIECE):
+        i, j = np.nonzero(np.triu(shared[top : top + PIECE, top:], 1))
+        i, j = i + top, j + top
+        joint = shared[i, j]
+        alike = joint >= threshold * (total[i] + total[j] - joint) - 1e-9
+        yield i[alike], j[alike]
 
 
 def near_duplicates(

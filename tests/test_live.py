@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparison import assert_same, duck_for
 from tremor.plans import live
@@ -48,6 +49,14 @@ def test_live_sessions_match_sql(spark, any_dir, parts):
     assert_same(got, duck_for(any_dir), live.LIVE_WEAR_SESSIONS_SQL)
 
 
+def test_readings_land_in_few_parts_however_far_apart_their_numbers_lie(spark):
+    path = fresh_dir(spark, "landed")
+    table = spark.range(8).select((F.col("id") * live.LANDING_ROWS).alias("seq"))
+    landed = [spark.read.parquet(path).count() for _ in live.landings(table, path, 2)]
+    assert landed == [4, 8]
+    assert sorted(r.seq for r in spark.read.parquet(path).collect()) == sorted(r.seq for r in table.collect())
+
+
 def test_enrolled_readings_match_sql(spark, any_dir):
     assert_same(live.stream_readings_enrolled(spark, any_dir), duck_for(any_dir), live.STREAM_READINGS_ENROLLED_SQL)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,26 @@ ENROLLED_SCHEMA = "seq BIGINT, pid STRING, read_at TIMESTAMP, phone_os STRING, s
 
 
 def landings(table: DataFrame, path: str, least: int) -> Iterator[int]:
-    """Append the readings to the Parquet table at ``path`` in the order of ``seq``, in ``least`` parts or more.
+    """Append the readings to the Parquet table at ``path`` in the order of ``seq``, in about ``least`` parts or more.
 
-    Each part is complete before its number is handed out.
+    Each part is complete before its number is handed out. The parts have
+    about equally many readings, however far apart the values of ``seq`` lie.
     """
-    first, last = table.agg(F.min("seq"), F.max("seq")).first()
-    if first is None:
+    rows = table.agg(F.count("seq")).first()[0]
+    if not rows:
         table.write.mode("append").parquet(path)
         yield 0
         return
-    width = min(LANDING_ROWS, (last - first) // least + 1)
-    for number, start in enumerate(range(first, last + 1, width)):
-        table.where(F.col("seq").between(start, start + width - 1)).write.mode("append").parquet(path)
+    parts = max(least, -(-rows // LANDING_ROWS))
+    shares = [i / parts for i in range(1, parts)]
+    cuts = sorted(set(table.agg(F.percentile_approx("seq", shares)).first()[0])) if shares else []
+    for number, (after, upto) in enumerate(pairwise([None, *cuts, None])):
+        part = table.where("seq is not null")
+        if after is not None:
+            part = part.where(F.col("seq") > after)
+        if upto is not None:
+            part = part.where(F.col("seq") <= upto)
+        part.write.mode("append").parquet(path)
         yield number
 
 
@@ -45,7 +54,7 @@ def live_wear_sessions(
 ) -> DataFrame:
     """Wear sessions published as the readings arrive, each once, when no reading can extend it any more.
 
-    The readings land in ``parts`` parts or more, and the stream goes on from
+    The readings land in about ``parts`` parts or more, and the stream goes on from
     its checkpoint after each. Those that came too late are kept beside the
     sessions in the sink, under ``kind=late``. Sessions that are still open
     when the last reading is in are added to the result.

@@ -30,6 +30,18 @@ def test_lookups_open_few_files(spark, sf_dir):
     assert lookup.look_up(spark, table, "no such id")[0].count() == 0
 
 
+def test_file_ranges_are_found_without_sorting_the_readings(spark, sf_dir):
+    table = fresh_dir(spark, "lookup")
+    lookup.store_for_lookups(readings(spark, sf_dir), table)
+    stored = spark.read.schema(lookup.READINGS_SCHEMA).parquet(f"{table}/readings")
+    plan = lookup.file_ranges(stored)._jdf.queryExecution().executedPlan().toString()
+    # The last line is the aggregate next to the files.
+    assert "HashAggregate" in [line for line in plan.splitlines() if "Aggregate" in line][-1]
+    t = time_ms("time")
+    one_step = stored.groupBy(F.col("_metadata.file_path")).agg(F.count("*"), F.min("pid"), F.max("pid"), F.min(t), F.max(t))
+    assert sorted(map(tuple, lookup.file_ranges(stored).collect())) == sorted(map(tuple, one_step.collect()))
+
+
 def state_of(export):
     """Path and time of change of every chunk file, and its content."""
     root = export.files.removeprefix("file:")

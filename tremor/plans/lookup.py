@@ -41,11 +41,26 @@ def store_for_lookups(df: DataFrame, folder: str, least_files: int = LEAST_FILES
         .write.parquet(f"{folder}/readings")
     )
     stored = df.sparkSession.read.schema(READINGS_SCHEMA).parquet(f"{folder}/readings")
+    file_ranges(stored).coalesce(1).write.parquet(f"{folder}/index")
+
+
+def file_ranges(stored: DataFrame) -> DataFrame:
+    """Per file of stored readings, how many it holds and the ranges of their ids and times.
+
+    Spark sorts all rows to find the least and greatest text of a group, so
+    the readings are first counted per file and id, which takes no sort.
+    """
     t = time_ms("time")
-    index = stored.groupBy(F.col("_metadata.file_path").alias("path")).agg(
-        F.count("*").alias("n"), F.min("pid"), F.max("pid"), F.min(t), F.max(t)
+    per_id = stored.groupBy(F.col("_metadata.file_path").alias("path"), "pid").agg(
+        F.count("*").alias("n"), F.min(t).alias("first_t"), F.max(t).alias("last_t")
+    )
+    return per_id.groupBy("path").agg(
+        F.sum("n").alias("n"),
+        F.min("pid").alias("first_pid"),
+        F.max("pid").alias("last_pid"),
+        F.min("first_t").alias("first_t"),
+        F.max("last_t").alias("last_t"),
     )
-    index.toDF("path", "n", "first_pid", "last_pid", "first_t", "last_t").coalesce(1).write.parquet(f"{folder}/index")
 
 
 def files_with(spark: SparkSession, folder: str, pid: str | None, start: int | None, end: int | None) -> list[str]:

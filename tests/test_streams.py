@@ -9,7 +9,7 @@ from tremor.functions.readings import time_ms
 from tremor.plans import magnitude as mag
 from tremor.plans import quality, series, streams
 from tremor.sources.tables import readings
-from tremor.streaming.runs import drain
+from tremor.streaming.runs import LISTING_TASKS, drain, many_small_files
 from tremor.streaming.snapshots import read_snapshot, start_snapshots
 from tremor.streaming.sinks import SinkCheckpointMismatch, read_sink, start_sink
 from tremor.streaming.sources import stream_csv
@@ -334,3 +334,17 @@ def test_count_table_stores_one_row_per_key(spark, tmp_path):
         drain([start_snapshots(counts, str(tmp_path / "table"), str(tmp_path / "checkpoint"))])
     rows = read_snapshot(spark, str(tmp_path / "table"), "pid string, count long").collect()
     assert sorted(map(tuple, rows), key=repr) == [("a", 3), ("b", 1), ("c", 1), (None, 2)]
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    spark.range(0, most + 8, 1, most + 8).write.csv(str(tmp_path / "in"))
+    own = spark.conf.get(LISTING_TASKS)
+    with many_small_files(spark):
+        query = start_sink(stream_csv(spark, str(tmp_path / "in"), "id LONG", header=False), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+        drain([query])
+    assert spark.conf.get(LISTING_TASKS) == own
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert read_sink(spark, str(tmp_path / "sink"), "id LONG").count() == most + 8

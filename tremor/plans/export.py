@@ -32,7 +32,7 @@ from tremor.sources import fs
 from tremor.sources.csv import LOSSLESS, read_csv, with_file_order
 from tremor.sources.tables import readings
 from tremor.sources.workspace import fresh_dir, materialize
-from tremor.streaming.runs import drain
+from tremor.streaming.runs import drain, many_small_files
 from tremor.streaming.sinks import read_sink, start_sink
 from tremor.streaming.sources import stream_csv
 
@@ -56,10 +56,11 @@ class ExportFolders:
 
 def _stream_keys(spark, folders, keys, header):
     queries = []
-    for i, key in enumerate(keys):
-        rows = magnitude_rows(stream_csv(spark, route_path(spark, folders.chunks, key), header=header))
-        queries.append(start_sink(rows, f"{folders.sinks}/{i}", f"{folders.checkpoints}/{i}"))
-    drain(queries)
+    with many_small_files(spark):
+        for i, key in enumerate(keys):
+            rows = magnitude_rows(stream_csv(spark, route_path(spark, folders.chunks, key), header=header))
+            queries.append(start_sink(rows, f"{folders.sinks}/{i}", f"{folders.checkpoints}/{i}"))
+        drain(queries)
 
 
 def export_magnitudes(
@@ -154,10 +155,11 @@ def export_raw_csv(
     routes = [route_path(spark, folders.chunks, k) for k in dict.fromkeys(keys)]
     routes = [r for r in routes if fs.exists(spark, r)]
     queries = []
-    for i, route in enumerate(routes):
-        rows = stream_csv(spark, route, f"pos BIGINT, {READING_SCHEMA}").select("pos", "time", "pid", magnitude().alias("mag"))
-        queries.append(start_sink(rows, f"{folders.sinks}/{i}", f"{folders.checkpoints}/{i}"))
-    drain(queries)
+    with many_small_files(spark):
+        for i, route in enumerate(routes):
+            rows = stream_csv(spark, route, f"pos BIGINT, {READING_SCHEMA}").select("pos", "time", "pid", magnitude().alias("mag"))
+            queries.append(start_sink(rows, f"{folders.sinks}/{i}", f"{folders.checkpoints}/{i}"))
+        drain(queries)
     out = spark.createDataFrame([], "pid STRING, pos BIGINT, time STRING, mag DOUBLE")
     for i, _ in enumerate(routes):
         sink, target = f"{folders.sinks}/{i}", f"{folders.exports}/{i}"
@@ -171,7 +173,8 @@ def export_raw_csv(
 def _export_one_stream(spark: SparkSession, folders: ExportFolders) -> DataFrame:
     sink, ckpt = f"{folders.sinks}/all", f"{folders.checkpoints}/all"
     rows = magnitude_rows(stream_csv(spark, folders.chunks)).withColumn(ROUTE, F.col("pid"))
-    drain([start_sink(rows, sink, ckpt, partition_by=[ROUTE], source=folders.chunks)])
+    with many_small_files(spark):
+        drain([start_sink(rows, sink, ckpt, partition_by=[ROUTE], source=folders.chunks)])
     committed = read_sink(spark, sink, MAG_SCHEMA + f", {ROUTE} STRING")
     # One task per key writes that key's single file.
     (

@@ -24,7 +24,7 @@ from tremor.functions.readings import magnitude
 from tremor.plans.landing import parsed_lines
 from tremor.sources import fs
 from tremor.sources.csv import LOSSLESS, read_csv
-from tremor.streaming.runs import drain
+from tremor.streaming.runs import drain, many_small_files
 from tremor.streaming.sinks import read_sink, start_sink
 from tremor.streaming.sources import read_files_as_lines, stream_files_as_lines
 
@@ -51,12 +51,13 @@ def ingest_landing(
     parsed = parsed_lines(stream_files_as_lines(spark, landing, max_files))
     data = parsed.select("file_name", "line_no", "time", "pid", magnitude().alias("mag"))
     bad = parsed.where("corrupt").select("file_name", "line_no", "line")
-    drain(
-        [
-            start_sink(data, sink, f"{checkpoints}/data"),
-            start_sink(bad, quarantine, f"{checkpoints}/quarantine"),
-        ]
-    )
+    with many_small_files(spark):
+        drain(
+            [
+                start_sink(data, sink, f"{checkpoints}/data"),
+                start_sink(bad, quarantine, f"{checkpoints}/quarantine"),
+            ]
+        )
 
 
 def read_landed(spark: SparkSession, sink: str) -> DataFrame:
@@ -108,7 +109,8 @@ def stream_typed_landing(
     rows = parsed_lines(stream_files_as_lines(spark, landing, max_files)).select(
         "file_name", "line_no", "time", "pid", "x", "y", "z"
     )
-    drain([start_sink(rows, sink, checkpoint, fmt="parquet")])
+    with many_small_files(spark):
+        drain([start_sink(rows, sink, checkpoint, fmt="parquet")])
     return read_sink(spark, sink, TYPED_SCHEMA, fmt="parquet")
 
 

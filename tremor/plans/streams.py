@@ -21,7 +21,7 @@ from tremor.sources import fs
 from tremor.sources.tables import READINGS, readings
 from tremor.sources.workspace import fresh_dir, materialize
 from tremor.streaming.keyed import read_keyed_table, start_keyed_table
-from tremor.streaming.runs import drain, run_until
+from tremor.streaming.runs import drain, many_small_files, run_until
 from tremor.streaming.sinks import read_sink, start_sink
 from tremor.streaming.snapshots import read_snapshot, start_snapshots
 from tremor.streaming.sources import files_taken, stream_csv, stream_table
@@ -63,7 +63,8 @@ def stream_magnitude(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream-magnitude")
     write_chunk_files(readings(spark, folder), f"{work}/chunks")
     rows = stream_csv(spark, f"{work}/chunks").select(*CHUNK_COLUMNS, magnitude().alias("mag"))
-    drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint", source=f"{work}/chunks")])
+    with many_small_files(spark):
+        drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint", source=f"{work}/chunks")])
     return read_sink(spark, f"{work}/sink", READING_SCHEMA + ", mag DOUBLE")
 
 
@@ -73,7 +74,8 @@ def stream_csv_sink(spark: SparkSession, folder: str, size: int = DEFAULT_SIZE)
     work = fresh_dir(spark, "stream-sink")
     write_numbered_files(readings(spark, folder), f"{work}/chunks", CHUNK_COLUMNS, size)
     rows = magnitude_rows(stream_csv(spark, f"{work}/chunks"))
-    drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint", source=f"{work}/chunks")])
+    with many_small_files(spark):
+        drain([start_sink(rows, f"{work}/sink", f"{work}/checkpoint", source=f"{work}/chunks")])
     return read_sink(spark, f"{work}/sink", MAG_SCHEMA)
 
 
@@ -104,9 +106,11 @@ def stream_restart(spark: SparkSession, folder: str, size: int = DEFAULT_SIZE) -
         chunked.join(per_pid, "pid").withColumn("__first", F.col("__before") + F.col("chunk") < total / 2)
     )
     write_chunks(placed.where("__first"), chunks, CHUNK_COLUMNS)
-    drain([start_sink(magnitude_rows(stream_csv(spark, chunks)), sink, ckpt)])
+    with many_small_files(spark):
+        drain([start_sink(magnitude_rows(stream_csv(spark, chunks)), sink, ckpt)])
     write_chunks(placed.where(~F.col("__first")), chunks, CHUNK_COLUMNS, mode="append")
-    drain([start_sink(magnitude_rows(stream_csv(spark, chunks)), sink, ckpt)])
+    with many_small_files(spark):
+        drain([start_sink(magnitude_rows(stream_csv(spark, chunks)), sink, ckpt)])
     return read_sink(spark, sink, MAG_SCHEMA)
 
 
@@ -127,8 +131,9 @@ def stream_per_key(spark: SparkSession, folder: str, keys: Sequence[str] = DEFAU
     all running at once; the union of the sinks."""
     work = fresh_dir(spark, "stream-per-key")
     write_chunk_files(readings(spark, folder), f"{work}/chunks", keys=keys)
-    queries, sinks = _per_key_queries(spark, work, keys)
-    drain(queries)
+    with many_small_files(spark):
+        queries, sinks = _per_key_queries(spark, work, keys)
+        drain(queries)
     out = None
     for sink in sinks.values():
         part = read_sink(spark, sink, MAG_SCHEMA)
@@ -143,8 +148,9 @@ def stream_bounded_run(
     whether every file present at the start was committed in time."""
     work = fresh_dir(spark, "stream-bounded")
     write_chunk_files(readings(spark, folder), f"{work}/chunks", keys=keys)
-    queries, sinks = _per_key_queries(spark, work, keys)
-    results = run_until(queries, limit_s)
+    with many_small_files(spark):
+        queries, sinks = _per_key_queries(spark, work, keys)
+        results = run_until(queries, limit_s)
     report = None
     for (key, sink), res in zip(sinks.items(), results):
         part = read_sink(spark, sink, MAG_SCHEMA).agg(F.count(F.lit(1)).alias("n_committed")).select(

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparison import DATA_ROOT
 from tremor.llm import filter_audit, infill
@@ -62,6 +63,12 @@ def test_texts_are_rearranged_and_restored(spark):
     assert infill.fill_in_middle(docs.limit(0)).count() == 0
 
 
+def test_texts_pass_through_python_once(spark):
+    made = infill.fill_in_middle(spark.createDataFrame(ROWS, SCHEMA))
+    both = made.select(F.sha2("output", 256), F.sha2(infill.restored("output", "form"), 256))
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_marks_must_not_run_into_each_other(spark):
     with pytest.raises(ValueError):
         infill.fill_in_middle(spark.createDataFrame(ROWS, SCHEMA), marks=("aa", "b", "c"))

@@ -3,13 +3,14 @@
 A document is cut into prefix, middle and suffix, and its parts are put in an
 order that asks a model for the middle once it has seen the rest. The text
 stays in one buffer: the marks are inserted at the cuts, then two neighbouring
-segments trade places by three reversals. The same rotation the other way
-round gives the document back.
+segments trade places by three reversals. The marks tell the parts of an output
+apart, which gives the document back.
 """
 
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,12 @@ MARKS = ("<P>", "<S>", "<M>")
 # Of 100 documents with a middle, so many have their suffix first.
 SUFFIX_FIRST = 80
 
+# For each byte, whether it is ASCII white space.
+IS_SPACE = bytes(code == 32 or 9 <= code <= 13 for code in range(256))
+
+# In UTF-8, the bytes of a character after its first.
+CONTINUATION = bytes(range(0x80, 0xC0))
+
 
 def exchange(buffer: bytearray, start: int, cut: int, end: int) -> None:
     """Let the segments ``start`` to ``cut`` and ``cut`` to ``end`` trade places within the buffer."""
@@ -39,16 +46,15 @@ def token_ends(text: bytes) -> np.ndarray:
     A token is a word with the ASCII white space before it; white space at the
     very end is one by itself.
     """
-    code = np.frombuffer(text, np.uint8)
-    space = (code == 32) | ((code >= 9) & (code <= 13))
-    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    return np.concatenate([[0], ends, [len(code)]]) if len(code) else np.zeros(1, np.int64)
+    space = np.frombuffer(text.translate(IS_SPACE), np.bool_)
+    ends = np.flatnonzero(space[1:] > space[:-1]) + 1
+    return np.concatenate([[0], ends, [len(text)]]) if text else np.zeros(1, np.int64)
 
 
 def draws(seed: int, doc_id: object) -> tuple[int, ...]:
     """Four numbers of 32 bits that depend on the seed and the document's id only."""
     digest = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).digest()
-    return tuple(int.from_bytes(digest[i : i + 4], "big") for i in range(0, 16, 4))
+    return struct.unpack_from(">4I", digest)
 
 
 def rearrange(text: bytes, cuts: tuple[int, int], suffix_first: bool, marks: Sequence[bytes]) -> bytes:
@@ -63,23 +69,8 @@ def rearrange(text: bytes, cuts: tuple[int, int], suffix_first: bool, marks: Seq
     return bytes(buffer)
 
 
-def restore(output: bytes, form: str, marks: Sequence[bytes]) -> bytes:
-    """The text that ``rearrange`` was given."""
-    if form == "plain":
-        return output
-    prefix, suffix, middle = marks
-    buffer = bytearray(output)
-    suffix_at = output.index(suffix)
-    after = output.index(prefix if form == "spm" else middle, suffix_at)
-    exchange(buffer, suffix_at, after, len(buffer))
-    for mark in (suffix, middle, prefix):
-        at = buffer.index(mark)
-        del buffer[at : at + len(mark)]
-    return bytes(buffer)
-
-
 def _characters(text: bytes) -> int:
-    return int(np.count_nonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80))
+    return len(text.translate(None, CONTINUATION))
 
 
 def fill_in_middle(
@@ -119,7 +110,7 @@ def fill_in_middle(
         n = len(ends) - 1
         form = form_of(text, chance, order)
         if form == "plain":
-            return n, form, None, None, text
+            return n, form, None, None, None
         a, b = sorted((first % (n + 1), second % (n + 1)))
         cuts = int(ends[a]), int(ends[b])
         output = rearrange(text, cuts, form == "spm", coded)
@@ -133,22 +124,30 @@ def fill_in_middle(
             yield found.astype({"prefix_chars": "Int64", "middle_chars": "Int64"})
 
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    made = docs.select(F.col(id_col), arrange(F.col(id_col).cast("string"), text).alias("made"))
-    return made.select(
-        id_col, "made.n", "made.form", "made.prefix_chars", "made.middle_chars", F.col("made.output").cast("string").alias("output")
-    )
+    made = docs.select(F.col(id_col), text.alias("__text"), arrange(F.col(id_col).cast("string"), text).alias("made"))
+    # Plain texts stay where they are: only rearranged ones come back from Python.
+    output = F.coalesce("made.output", "__text").cast("string").alias("output")
+    return made.select(id_col, "made.n", "made.form", "made.prefix_chars", "made.middle_chars", output)
 
 
 def restored(output: str | Column, form: str | Column, marks: Sequence[str] = MARKS) -> Column:
-    """The document's text, rebuilt from an output of ``fill_in_middle`` and its form."""
-    coded = [m.encode() for m in marks]
-
-    @F.pandas_udf("binary")
-    def back(outputs: pd.Series, forms: pd.Series) -> pd.Series:
-        return pd.Series([restore(o, f, coded) for o, f in zip(outputs, forms, strict=True)], dtype=object)
+    """The document's text, rebuilt from an output of ``fill_in_middle`` and its form.
 
+    An output holds each mark once. Column functions take it apart: a second
+    Python function behind the first, in the same tasks, would pass every text
+    through two workers, which can end up waiting for each other.
+    """
+    prefix, suffix, middle = marks
     output = F.col(output) if isinstance(output, str) else output
-    return back(output.cast("binary"), form).cast("string")
+    form = F.col(form) if isinstance(form, str) else form
+
+    def part(mark: str, following: str) -> Column:
+        return F.substring_index(F.substring_index(output, mark, -1), following, 1)
+
+    last = F.substring_index(output, middle, -1)
+    suffix_first = F.concat(part(prefix, middle), last, part(suffix, prefix))
+    prefix_first = F.concat(part(prefix, suffix), last, part(suffix, middle))
+    return F.when(form == "plain", output).when(form == "spm", suffix_first).otherwise(prefix_first)
 
 
 def infilling_of_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -348,3 +348,9 @@ def test_many_small_files_are_looked_up_in_few_tasks(spark, tmp_path):
     stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
     assert read_sink(spark, str(tmp_path / "sink"), "id LONG").count() == most + 8
+
+
+def test_chunk_files_are_counted_without_positions(spark):
+    rows = spark.createDataFrame([(p,) for p, n in (("a", 5), ("b", 4), ("c", 1), (None, 3)) for _ in range(n)], "pid string")
+    found = streams.files_before(rows, 2)
+    assert sorted(map(tuple, found.collect())) == [("a", 0, 3), ("b", 3, 2), ("c", 5, 1)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from comparison import assert_same, duck_for
 from tremor.functions.readings import time_ms
-from tremor.operators.exports import ChunkExport
+from tremor.operators.exports import ChunkExport, chunk_digests
 from tremor.plans import lookup
 from tremor.sources import fs
 from tremor.sources.tables import readings
@@ -81,3 +81,16 @@ def test_files_of_earlier_runs_are_left(spark):
     later = ChunkExport(spark, folder)
     assert [tuple(r) for r in later.update(rows.limit(0)).collect()] == [("a", 0, "removed", 0)]
     assert fs.exists(spark, f"{later.files}/route=a/chunk=0") and later.manifest().count() == 0
+
+
+def test_chunks_are_compared_without_shuffling_their_rows(spark):
+    nan = float("nan")
+    rows = [(p, v) for v, p in enumerate([(None, 1.0), (1.0, None), (nan, 1.0), (1.0, 1.0), (2.0, 1.0)])]
+    chunked = spark.createDataFrame([("a", v, pos, *p) for p, v in rows for pos in range(3)], "pid string, chunk long, pos long, x double, y double")
+    digests = chunk_digests(chunked, ["x", "y"])
+    assert "collect" not in digests._jdf.queryExecution().executedPlan().toString()
+    found = {r.chunk: r.digest for r in digests.collect()}
+    assert len(set(found.values())) == len(rows)
+    # The same rows in another order, dealt otherwise.
+    again = chunk_digests(chunked.orderBy(F.desc("pos")).repartition(5), ["x", "y"])
+    assert {r.chunk: r.digest for r in again.collect()} == found

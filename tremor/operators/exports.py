@@ -18,13 +18,14 @@ MANIFEST = "pid STRING, chunk BIGINT, n BIGINT, digest STRING"
 def chunk_digests(chunked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(pid, chunk, n, digest): the digest tells whether two chunks hold the same rows with the same values.
 
-    Null differs from NaN, and NaN equals NaN. A chunk's rows are few, so they
-    are put in order within one row of the shuffle.
+    Null differs from NaN, and NaN equals NaN. Each row has two hashes of 64
+    bits, and those of a chunk are combined in any order, so that only a few
+    numbers of each chunk are shuffled, not its rows.
     """
-    # Text forms keep every value apart from others; absent fields stand for null.
-    row = F.to_json(F.struct("pos", *columns))
-    rows = F.array_join(F.array_sort(F.collect_list(row)), "\n")
-    return chunked.groupBy("pid", "chunk").agg(F.count("*").alias("n"), F.sha2(rows, 256).alias("digest"))
+    # A hash passes over nulls, so it also takes which values are null. Positions keep a chunk's rows apart.
+    row = ["pos", *columns, *(F.isnull(c) for c in columns)]
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(salt), *row))) for salt in (1, 2)]
+    return chunked.groupBy("pid", "chunk").agg(F.count("*").alias("n"), F.concat_ws("-", *halves).alias("digest"))
 
 
 class ChunkExport:

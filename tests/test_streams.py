@@ -9,7 +9,7 @@ from tremor.functions.readings import time_ms
 from tremor.plans import magnitude as mag
 from tremor.plans import quality, series, streams
 from tremor.sources.tables import readings
-from tremor.streaming.runs import LISTING_TASKS, drain, many_small_files
+from tremor.streaming.runs import CHECKPOINT_FILES, LISTING_TASKS, TAKEN_MERGE, drain, many_small_files
 from tremor.streaming.snapshots import read_snapshot, start_snapshots
 from tremor.streaming.sinks import SinkCheckpointMismatch, read_sink, start_sink
 from tremor.streaming.sources import stream_csv
@@ -325,6 +325,20 @@ def test_rate_limited_with_a_pause_between_triggers(spark, tmp_path):
     assert all(r.n_files <= 2 for r in batches)
 
 
+def test_rate_limited_batches_keep_their_logs_short(spark, tmp_path, monkeypatch):
+    """Made-up readings in 22 files: a batch of two appends one part file, and taken files aren't listed anew every ten batches."""
+    monkeypatch.setattr(streams, "fresh_dir", lambda _, label: str(tmp_path / label))
+    schema = "seq long, time string, pid string, x float, y float, z float"
+    rows = [(i, str(i), f"p{i % 22}", 1.0, 2.0, 2.0) for i in range(66)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "accel_readings.parquet"))
+    own = {k: spark.conf.get(k, None) for k in (TAKEN_MERGE, CHECKPOINT_FILES)}
+    got = streams.stream_rate_limited(spark, str(tmp_path), files_per_batch=2)
+    assert sorted(map(tuple, got.collect())) == [(b, 2, 6) for b in range(11)]
+    assert {k: spark.conf.get(k, None) for k in own} == own
+    assert len(list((tmp_path / "stream-rate" / "sink").glob("part-*"))) == 11
+    assert not list((tmp_path / "stream-rate" / "checkpoint" / "sources" / "0").glob("*.compact"))
+
+
 def test_count_table_stores_one_row_per_key(spark, tmp_path):
     """Made-up readings arrive three times; the table then has one row per key, a restart goes on counting."""
     path = str(tmp_path / "in")
